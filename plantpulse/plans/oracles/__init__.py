@@ -1,10 +1,46 @@
-"""DuckDB statements of what queries return, over the same tables registered as views.
-
-They are independent statements of each result, used by the tests to check the Spark jobs.
-"""
+"""Named DuckDB statements of query results, for checking the Spark jobs."""
 
 from __future__ import annotations
 
+from plantpulse.plans import reference_sql as R
+
 
 def statements() -> dict[str, str]:
-    return {}
+    return {
+        "readings": R.READINGS_SQL,
+        "parse_events": R.PARSE_EVENTS_SQL,
+        "resolve_event_time": R.RESOLVE_EVENT_TIME_SQL,
+        "filter_event_time": R.FILTER_EVENT_TIME_SQL,
+        "filter_temperature": R.FILTER_TEMPERATURE_SQL,
+        "filter_vibration": R.FILTER_VIBRATION_SQL,
+        "clean_readings": R.CLEAN_READINGS_SQL,
+        "quarantine_invalid_temp": R.QUARANTINE_INVALID_TEMP_SQL,
+        "quarantine_missing_key": R.QUARANTINE_MISSING_KEY_SQL,
+        "dq_summary": R.DQ_SUMMARY_SQL,
+        "anomalies": R.ANOMALIES_SQL,
+        "classify_status": R.CLASSIFY_STATUS_SQL,
+        "status_consistency": R.STATUS_CONSISTENCY_SQL,
+        "alert_rate": R.ALERT_RATE_SQL,
+        "device_kpis": R.DEVICE_KPIS_SQL,
+        "device_kpis_1min": R.DEVICE_KPIS_1MIN_SQL,
+        "device_kpis_5min": R.DEVICE_KPIS_5MIN_SQL,
+        "device_kpis_daily": R.DEVICE_KPIS_DAILY_SQL,
+        "kpi_partitions": R.KPI_PARTITIONS_SQL,
+        "dq_by_device": R.DQ_BY_DEVICE_SQL,
+        "device_daily_summary": R.DEVICE_DAILY_SUMMARY_SQL,
+        "device_activity": R.DEVICE_ACTIVITY_SQL,
+        "site_line_hourly_kpis": R.SITE_LINE_HOURLY_KPIS_SQL,
+        "rejected_readings": R.REJECTED_READINGS_SQL,
+        "hottest_devices_daily": R.HOTTEST_DEVICES_DAILY_SQL,
+        "alert_episodes": R.ALERT_EPISODES_SQL,
+        "device_gaps": R.DEVICE_GAPS_SQL,
+        "partition_offset_ranges": R.PARTITION_OFFSET_RANGES_SQL,
+        "topic_throughput": R.TOPIC_THROUGHPUT_SQL,
+        "curated_partition_scan": R.CURATED_PARTITION_SCAN_SQL,
+        "curated_duplicate_windows": R.CURATED_DUPLICATE_WINDOWS_SQL,
+        "curated_partition_inventory": R.CURATED_PARTITION_INVENTORY_SQL,
+        "curated_daily_rollup": R.CURATED_DAILY_ROLLUP_SQL,
+        "alert_history_by_device": R.ALERT_HISTORY_BY_DEVICE_SQL,
+        "latest_kpis": R.LATEST_KPIS_SQL,
+        "curated_report_hour": R.CURATED_REPORT_HOUR_SQL,
+    }
