@@ -211,11 +211,11 @@ WHERE rank <= 10""")
 ALERT_EPISODES_SQL = with_records("""
 SELECT device_id, min(event_ts) AS start_ts, max(event_ts) AS end_ts, count(*)::BIGINT AS n_alerts,
        max(temperature_c) AS max_temperature_c, max(vibration_g) AS max_vibration_g
-FROM (SELECT *, sum(new) OVER (PARTITION BY device_id ORDER BY event_ts ROWS UNBOUNDED PRECEDING) AS episode
-      FROM (SELECT *, CASE WHEN lag(event_ts) OVER (PARTITION BY device_id ORDER BY event_ts) IS NULL
-                             OR event_ts - lag(event_ts) OVER (PARTITION BY device_id ORDER BY event_ts) > INTERVAL 60 SECOND
-                           THEN 1 ELSE 0 END AS new
-            FROM anomalies))
+FROM (SELECT *, sum(new) OVER (PARTITION BY device_id ORDER BY event_ts RANGE UNBOUNDED PRECEDING) AS episode
+      FROM (SELECT *, CASE WHEN prev IS NULL OR event_ts - prev > INTERVAL 60 SECOND THEN 1 ELSE 0 END AS new
+            FROM (SELECT *, max(event_ts) OVER (PARTITION BY device_id ORDER BY event_ts
+                                                RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING) AS prev
+                  FROM anomalies)))
 GROUP BY device_id, episode""")
 
 DEVICE_GAPS_SQL = with_records("""
