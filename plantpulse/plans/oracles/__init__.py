@@ -43,4 +43,5 @@ def statements() -> dict[str, str]:
         "alert_history_by_device": R.ALERT_HISTORY_BY_DEVICE_SQL,
         "latest_kpis": R.LATEST_KPIS_SQL,
         "curated_report_hour": R.CURATED_REPORT_HOUR_SQL,
+        "device_line_mismatch": R.DEVICE_LINE_MISMATCH_SQL,
     }

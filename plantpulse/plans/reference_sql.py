@@ -317,3 +317,18 @@ ORDER BY window_start DESC, device_id ASC NULLS FIRST LIMIT 50
 
 LATEST_KPIS_SQL = _report("")
 CURATED_REPORT_HOUR_SQL = _report("WHERE date = '2026-02-26' AND hour = '07'")
+
+DEVICE_LINE_MISMATCH_SQL = with_records(""",
+counts AS (
+  SELECT device_id, line, count(*)::BIGINT AS n FROM clean WHERE device_id IS NOT NULL GROUP BY device_id, line
+),
+usual AS (
+  SELECT device_id, line AS usual_line FROM (
+    SELECT *, row_number() OVER (PARTITION BY device_id ORDER BY n DESC, line ASC) AS rk
+    FROM counts WHERE line IS NOT NULL) WHERE rk = 1
+)
+SELECT c.device_id, u.usual_line, sum(n)::BIGINT AS n_clean,
+       sum(CASE WHEN line IS NOT NULL AND usual_line IS NOT NULL AND line <> usual_line THEN n ELSE 0 END)::BIGINT AS n_other_line,
+       sum(CASE WHEN line IS NOT NULL AND usual_line IS NOT NULL AND line <> usual_line THEN n ELSE 0 END)::DOUBLE / sum(n) AS other_share
+FROM counts c LEFT JOIN usual u ON c.device_id = u.device_id
+GROUP BY c.device_id, u.usual_line""")

@@ -200,3 +200,7 @@ def encode_events(spark, folder, key_by: str = "device_id"):
 
 def dead_letter_rows(spark, folder):
     return quality.dead_letters(_messages(spark, folder))
+
+
+def device_line_mismatch(spark, folder):
+    return kpis.device_line_mismatch(_clean(spark, folder))
