@@ -46,7 +46,8 @@ def payload_fields(value: Column) -> Column:
     return F.when(F.is_valid_utf8(text), F.from_json(text, "map<string,string>"))
 
 
-def _parse_once(messages: DataFrame, parsed: Column, keep: Sequence[str], fields: Sequence[str]) -> DataFrame:
+def parse_once(messages: DataFrame, parsed: Column, keep: Sequence[str], fields: Sequence[str]) -> DataFrame:
+    """The struct ``parsed`` flattened into ``fields``, next to the columns in ``keep``."""
     # The parse sits in a generator so that the optimizer keeps one from_json per record instead
     # of copying it into every later predicate and projection that reads a field.
     return (messages.select(*keep, F.explode(F.array(parsed)).alias("_wire"))
@@ -55,7 +56,7 @@ def _parse_once(messages: DataFrame, parsed: Column, keep: Sequence[str], fields
 
 def parse_events(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One row per record: the eight wire fields, plus the record columns named in ``keep``."""
-    return _parse_once(messages, parse_payload(F.col("value")), keep, WIRE_FIELDS)
+    return parse_once(messages, parse_payload(F.col("value")), keep, WIRE_FIELDS)
 
 
 def event_time(ts: Column, alt_ts: Column, fmt: TimeFormat = WIRE_TIME) -> Column:
@@ -118,5 +119,5 @@ def label_readings(readings_df: DataFrame, thresholds=None) -> DataFrame:
 def parse_alerts(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Alert-topic records to typed readings. The body is parsed like a wire event; its
     ``event_ts`` takes Z or a +HH:MM offset."""
-    parsed = _parse_once(messages, parse_payload(F.col("value"), ALERT_WIRE_SCHEMA), keep, READING_COLUMNS)
+    parsed = parse_once(messages, parse_payload(F.col("value"), ALERT_WIRE_SCHEMA), keep, READING_COLUMNS)
     return parsed.withColumn("event_ts", parse_instant(F.col("event_ts"), ALERT_TIME))

@@ -15,7 +15,7 @@ from plantpulse.functions.predicates import (
     valid_temperature, valid_vibration,
 )
 from plantpulse.functions.time import floor_time
-from plantpulse.operators.codec import parse_payload, payload_fields, to_readings, utf8_text, _parse_once
+from plantpulse.operators.codec import parse_payload, payload_fields, to_readings, utf8_text, parse_once
 from plantpulse.schemas import WIRE_FIELDS
 
 _DEFAULT = Thresholds()
@@ -95,7 +95,7 @@ def dq_by_device(readings: DataFrame, th: Thresholds = _DEFAULT) -> DataFrame:
 def dq_hourly(messages: DataFrame, th: Thresholds = _DEFAULT) -> DataFrame:
     """Per UTC hour of arrival: records, unparsable payloads, quarantined and clean readings."""
     value = F.col("value")
-    parsed = _parse_once(
+    parsed = parse_once(
         messages.select("timestamp", "value", (payload_fields(value).isNull()).alias("unparsed")),
         parse_payload(value), ("timestamp", "unparsed"), WIRE_FIELDS)
     hourly = to_readings(parsed, keep=("timestamp", "unparsed"))

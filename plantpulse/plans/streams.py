@@ -170,3 +170,11 @@ def dead_letter_messages(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema("partition int, offset long, timestamp timestamp, key string, value string, reason string").parquet(path)
 
 
+
+
+def tail_topic(spark: SparkSession, folder: str, num_rows: int = 5) -> DataFrame:
+    """Tail the archived topic on the console, ``num_rows`` decoded records per micro-batch,
+    until it is drained; returns the decoded records the tail went through."""
+    cfg = archive_config(spark, folder, "tail")
+    _drain(jobs.tail(spark, jobs.source_of(cfg), num_rows, available_now=True))
+    return codec.decode_envelope(read_messages(spark, folder, SOURCE))

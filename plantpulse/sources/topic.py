@@ -65,9 +65,7 @@ def read_topic_stream(spark: SparkSession, src: TopicSource) -> DataFrame:
         return spark.readStream.format("kafka").options(**src.kafka_options(streaming=True)).load()
     if not src.archive:
         raise ValueError("a topic source needs brokers or an archive")
-    if src.starting_offsets != "earliest":
-        # An archive has no live end to start from; it is always read from its beginning.
-        pass
+    # An archive has no live end to start from, so it is always read from its beginning.
     reader = spark.readStream.schema(MESSAGE_SCHEMA)
     if src.max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(src.max_files_per_trigger))

@@ -114,9 +114,10 @@ def run_pipeline(spark: SparkSession, cfg: PipelineConfig) -> None:
             raise RuntimeError(f"streaming query {q.name} failed") from q.exception()
 
 
-def tail(spark: SparkSession, src: TopicSource, num_rows: int = 5) -> StreamingQuery:
+def tail(spark: SparkSession, src: TopicSource, num_rows: int = 5, available_now: bool = False) -> StreamingQuery:
     """Print each new micro-batch's decoded key and value, ``num_rows`` rows per batch."""
     records = read_topic_stream(spark, src)
-    return (codec.decode_envelope(records).writeStream.format("console")
-            .option("numRows", str(num_rows)).option("truncate", "false").queryName("tail").start())
+    writer = (codec.decode_envelope(records).writeStream.format("console")
+              .option("numRows", str(num_rows)).option("truncate", "false").queryName("tail"))
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
 
