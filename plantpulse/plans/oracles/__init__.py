@@ -44,4 +44,13 @@ def statements() -> dict[str, str]:
         "latest_kpis": R.LATEST_KPIS_SQL,
         "curated_report_hour": R.CURATED_REPORT_HOUR_SQL,
         "device_line_mismatch": R.DEVICE_LINE_MISMATCH_SQL,
+        "curated_backfill": R.CURATED_BACKFILL_SQL,
+        "clock_skew_readings": R.CLOCK_SKEW_READINGS_SQL,
+        "stream_late_data": R.STREAM_LATE_DATA_SQL,
+        "stream_curated_kpis": R.STREAM_CURATED_KPIS_SQL,
+        "stream_kpis_1min_watermark_2min": R.STREAM_KPIS_1MIN_WATERMARK_2MIN_SQL,
+        "stream_restart": R.STREAM_RESTART_SQL,
+        "kpi_upsert": R.KPI_UPSERT_SQL,
+        "stream_dq_summary": R.STREAM_DQ_SUMMARY_SQL,
+        "alert_readback": R.ALERT_READBACK_SQL,
     }

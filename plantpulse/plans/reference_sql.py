@@ -332,3 +332,109 @@ SELECT c.device_id, u.usual_line, sum(n)::BIGINT AS n_clean,
        sum(CASE WHEN line IS NOT NULL AND usual_line IS NOT NULL AND line <> usual_line THEN n ELSE 0 END)::DOUBLE / sum(n) AS other_share
 FROM counts c LEFT JOIN usual u ON c.device_id = u.device_id
 GROUP BY c.device_id, u.usual_line""")
+
+CURATED_BACKFILL_SQL = DEVICE_KPIS_SQL
+
+CLOCK_SKEW_READINGS_SQL = with_records("""
+SELECT "partition", "offset", "timestamp", device_id, event_ts,
+       (epoch_us(event_ts) - epoch_us("timestamp")) / 1e6 AS ahead_seconds,
+       event_ts IS NOT NULL AND (temperature_c IS NULL OR (temperature_c > -50 AND temperature_c < 150))
+         AND (vibration_g IS NULL OR vibration_g >= 0) AS clean
+FROM records
+WHERE event_ts IS NOT NULL AND (epoch_us(event_ts) - epoch_us("timestamp")) / 1e6 > 300""")
+
+
+def stream_replay_cte(window_seconds: int = 30, delay_seconds: int = 30, trigger_seconds: int = 10,
+                      stop_after_batch: int | None = None) -> str:
+    """The streaming job's batches, watermarks and late readings over the source archive: batch b
+    is the b-th non-empty trigger interval of broker time; a clean reading is late when its
+    window ends at or before the latest clean event time of batches up to b-2, minus the delay."""
+    slot = "batch" if stop_after_batch is None else f"batch + CASE WHEN batch > {stop_after_batch} THEN 1 ELSE 0 END"
+    extra = "" if stop_after_batch is None else f"UNION ALL SELECT NULL, {stop_after_batch + 1}, NULL"
+    return f""",
+intervals AS (
+  SELECT iv, row_number() OVER (ORDER BY iv) - 1 AS batch
+  FROM (SELECT DISTINCT floor(epoch_us("timestamp") / {trigger_seconds * 1_000_000}) AS iv FROM sensor_messages)
+),
+batched AS (
+  SELECT r.*, i.batch,
+    r.event_ts IS NOT NULL AND (r.temperature_c IS NULL OR (r.temperature_c > -50 AND r.temperature_c < 150))
+      AND (r.vibration_g IS NULL OR r.vibration_g >= 0) AS is_clean
+  FROM records r JOIN intervals i ON floor(epoch_us(r."timestamp") / {trigger_seconds * 1_000_000}) = i.iv
+),
+per_batch AS (
+  SELECT batch, {slot} AS slot, max(event_ts) FILTER (WHERE is_clean) AS bmax FROM batched GROUP BY batch
+  {extra}
+),
+marks AS (
+  SELECT batch, lag(seen, 2) OVER (ORDER BY slot) - INTERVAL {delay_seconds} SECOND AS late_before
+  FROM (SELECT *, max(bmax) OVER (ORDER BY slot ROWS UNBOUNDED PRECEDING) AS seen FROM per_batch)
+),
+final_mark AS (SELECT max(bmax) - INTERVAL {delay_seconds} SECOND AS emit_until FROM per_batch),
+judged AS (
+  SELECT b.*, m.late_before AS watermark,
+         to_timestamp(floor(epoch_us(b.event_ts) / {window_seconds * 1_000_000}) * {window_seconds}) AS window_start,
+         to_timestamp(floor(epoch_us(b.event_ts) / {window_seconds * 1_000_000}) * {window_seconds} + {window_seconds}) AS window_end
+  FROM batched b JOIN marks m ON b.batch = m.batch
+  WHERE b.is_clean
+),
+on_time_windows AS (
+  SELECT device_id, count(*)::BIGINT AS n_events, avg(temperature_c) AS avg_temperature_c,
+         max(vibration_g) AS max_vibration_g, window_start, window_end,
+         strftime(window_start AT TIME ZONE 'UTC', '%Y-%m-%d') AS date,
+         strftime(window_start AT TIME ZONE 'UTC', '%H') AS hour
+  FROM judged WHERE NOT coalesce(window_end <= watermark, false)
+  GROUP BY device_id, window_start, window_end
+)
+"""
+
+
+def _stream_sql(select: str, **kw) -> str:
+    return "WITH " + RECORDS_CTE.strip() + stream_replay_cte(**kw) + select
+
+
+STREAM_LATE_DATA_SQL = _stream_sql("""
+SELECT device_id, event_ts, temperature_c, vibration_g, status, site, line, batch::BIGINT AS batch, window_end, watermark
+FROM judged WHERE coalesce(window_end <= watermark, false)""")
+
+STREAM_CURATED_KPIS_SQL = _stream_sql(
+    "SELECT w.* FROM on_time_windows w, final_mark f WHERE w.window_end <= f.emit_until")
+
+STREAM_KPIS_1MIN_WATERMARK_2MIN_SQL = _stream_sql(
+    "SELECT w.* FROM on_time_windows w, final_mark f WHERE w.window_end <= f.emit_until",
+    window_seconds=60, delay_seconds=120, trigger_seconds=30)
+
+STREAM_RESTART_SQL = _stream_sql(
+    "SELECT w.* FROM on_time_windows w, final_mark f WHERE w.window_end <= f.emit_until", stop_after_batch=100)
+
+KPI_UPSERT_SQL = _stream_sql("SELECT * FROM on_time_windows")
+
+STREAM_DQ_SUMMARY_SQL = _stream_sql("""
+SELECT batch::INTEGER AS epoch_id, count(*)::BIGINT AS rows,
+       count(*) FILTER (WHERE temperature_c < -50 OR temperature_c > 150)::BIGINT AS out_of_range_temp,
+       count(*) FILTER (WHERE event_ts IS NULL OR device_id IS NULL)::BIGINT AS missing_key
+FROM batched GROUP BY batch""")
+
+ALERT_READBACK_SQL = r"""
+WITH parsed AS (
+  SELECT "partition", "offset", try(decode(key)) AS key,
+         CASE WHEN txt IS NOT NULL AND json_valid(txt) AND json_type(txt) = 'OBJECT' THEN txt END AS js
+  FROM (SELECT *, try(decode(value)) AS txt FROM alert_messages)
+)
+SELECT "partition", "offset", key,
+  json_extract_string(js, '$.device_id') AS device_id,
+  CASE WHEN regexp_full_match(json_extract_string(js, '$.event_ts'),
+                              '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,3})?(Z|[+-][0-9]{2}:[0-9]{2})')
+       THEN try_strptime(regexp_replace(regexp_replace(regexp_replace(regexp_replace(
+              json_extract_string(js, '$.event_ts'), 'Z$', '+00:00'), '\.([0-9])([+-])', '.\100\2'),
+              '\.([0-9]{2})([+-])', '.\10\2'), '([+-][0-9]{2}):([0-9]{2})$', '\1\2'),
+            ['%Y-%m-%dT%H:%M:%S.%g%z', '%Y-%m-%dT%H:%M:%S%z']) END AS event_ts,
+  CASE WHEN json_type(js, '$.temperature_c') IN ('DOUBLE', 'BIGINT', 'UBIGINT') THEN CAST(json_extract(js, '$.temperature_c') AS DOUBLE)
+       WHEN json_extract_string(js, '$.temperature_c') = 'NaN' THEN CAST('NaN' AS DOUBLE) END AS temperature_c,
+  CASE WHEN json_type(js, '$.vibration_g') IN ('DOUBLE', 'BIGINT', 'UBIGINT') THEN CAST(json_extract(js, '$.vibration_g') AS DOUBLE)
+       WHEN json_extract_string(js, '$.vibration_g') = 'NaN' THEN CAST('NaN' AS DOUBLE) END AS vibration_g,
+  json_extract_string(js, '$.status') AS status,
+  json_extract_string(js, '$.site') AS site,
+  json_extract_string(js, '$.line') AS line
+FROM parsed
+"""

@@ -2,13 +2,13 @@
 
 import pytest
 
-from plantpulse.plans import alert_reports, curated_reports, telemetry
+from plantpulse.plans import alert_reports, curated_reports, streams, telemetry
 from plantpulse.plans.oracles import statements
 from tests.conftest import folder
 from tests.results import diff, duck_connection, duck_rows, spark_rows
 
 JOBS = {}
-for module in (telemetry, curated_reports, alert_reports):
+for module in (telemetry, curated_reports, alert_reports, streams):
     JOBS.update({name: getattr(module, name) for name in dir(module) if not name.startswith("_")})
 
 
