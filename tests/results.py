@@ -20,7 +20,7 @@ def _norm(v):
             return "NaN"
         if math.isinf(v):
             return v
-        return float(f"{v:.9g}")
+        return float(v)
     if isinstance(v, dt.datetime):
         return round(v.timestamp() * 1_000_000)
     if isinstance(v, dt.date):
@@ -71,3 +71,23 @@ def diff(a: Counter, b: Counter, limit: int = 5) -> str:
     only_a = list((a - b).items())[:limit]
     only_b = list((b - a).items())[:limit]
     return f"only in first ({sum((a - b).values())}): {only_a}\nonly in second ({sum((b - a).values())}): {only_b}"
+
+
+def _split(row):
+    exact = tuple("<f>" if isinstance(v, float) else v for v in row)
+    return repr(exact), [v for v in row if isinstance(v, float)]
+
+
+def same(a: Counter, b: Counter, rel: float = 1e-9) -> bool:
+    """Equal multisets of rows, with finite floats equal up to a relative tolerance (sums taken
+    in a different order differ in the last bits)."""
+    if a == b:
+        return True
+    rows_a = sorted((_split(r) for r in a.elements()), key=lambda x: (x[0], x[1]))
+    rows_b = sorted((_split(r) for r in b.elements()), key=lambda x: (x[0], x[1]))
+    if len(rows_a) != len(rows_b):
+        return False
+    for (ka, fa), (kb, fb) in zip(rows_a, rows_b):
+        if ka != kb or any(not math.isclose(x, y, rel_tol=rel, abs_tol=1e-12) for x, y in zip(fa, fb)):
+            return False
+    return True

@@ -5,7 +5,7 @@ import pytest
 from plantpulse.plans import alert_reports, curated_reports, streams, telemetry
 from plantpulse.plans.oracles import statements
 from tests.conftest import folder
-from tests.results import diff, duck_connection, duck_rows, spark_rows
+from tests.results import diff, duck_connection, duck_rows, same, spark_rows
 
 JOBS = {}
 for module in (telemetry, curated_reports, alert_reports, streams):
@@ -18,4 +18,4 @@ def test_job_matches_statement(spark, name, data):
     path = folder(data)
     got = spark_rows(JOBS[name](spark, path))
     want = duck_rows(duck_connection(path), statements()[name])
-    assert got == want, diff(got, want)
+    assert same(got, want), diff(got, want)
