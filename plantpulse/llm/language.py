@@ -126,7 +126,7 @@ def identify_languages(docs: DataFrame, profiles: LanguageProfiles, *keep: str)
     any letter, an empty or a null one is ``und`` with score 0. Equal cosines go to the language
     that comes first in order. A kept ``text`` is empty where it was null.
     """
-    kept = docs.select("doc_id", *keep).schema
+    kept = docs.select(*dict.fromkeys(["doc_id", *keep])).schema
 
     def per_slice():
         scores = trigram_scores(profiles)
