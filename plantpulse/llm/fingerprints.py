@@ -12,12 +12,10 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plantpulse.config import work_root
 from plantpulse.llm.batches import text_slices
 
 BITS = 512
@@ -25,6 +23,7 @@ CLASSES = 64           # characters share random bits by class
 PERIOD = 1 << 14       # steps after which the random bits repeat
 GRAM = 5               # characters that decide a sampled bit
 BANDS, BAND_BITS = 32, 16
+FEW = 24               # so few texts are faster one by one
 
 
 @lru_cache(maxsize=1)
@@ -35,7 +34,7 @@ def waits() -> np.ndarray:
     following = np.full((CLASSES, 2 * PERIOD), 2 * PERIOD)
     places = np.where(moves, np.arange(2 * PERIOD), 2 * PERIOD)
     following = np.minimum.accumulate(places[:, ::-1], axis=1)[:, ::-1]
-    return (following[:, :PERIOD] - np.arange(PERIOD) + 1).astype(np.int64)
+    return (following[:, :PERIOD] - np.arange(PERIOD) + 1).astype(np.int32)
 
 
 @lru_cache(maxsize=1)
@@ -57,25 +56,34 @@ def sample_steps() -> tuple[np.ndarray, np.ndarray]:
 def walk(texts: list[np.ndarray]) -> Iterator[np.ndarray]:
     """The step at which the pointer reaches each character, for texts as code points.
 
-    All texts advance together, longest first, so each move is one operation on an array.
+    All texts advance together, longest first, so each move is one operation on an array. The few
+    longest ones finish one by one.
     """
-    order = np.argsort([-len(t) for t in texts], kind="stable")
+    order = np.argsort([-len(t) for t in texts], kind="stable").tolist()
     lengths = np.array([len(texts[i]) for i in order], np.int64)
-    reached: list[np.ndarray | None] = [None] * len(texts)
-    if len(texts) and lengths[0]:
-        starts = np.concatenate([[0], np.cumsum(lengths)[:-1]])
-        classes = (np.concatenate([texts[i] for i in order]).astype(np.int64) * 40503 >> 4) % CLASSES
-        steps = np.empty(len(classes), np.int64)
-        table, now = waits().ravel(), np.zeros(len(texts), np.int64)
-        active = len(lengths) - np.searchsorted(lengths[::-1], np.arange(lengths[0]), "right")
-        for i, n in enumerate(active.tolist()):
-            at = starts[:n] + i
-            steps[at] = now[:n]
-            now[:n] += table[classes[at] * PERIOD + now[:n] % PERIOD]
-        for place, start, length in zip(order, starts, lengths):
-            reached[place] = steps[start:start + length]
-    for part in reached:
-        yield np.empty(0, np.int64) if part is None else part
+    starts = np.concatenate([[0], np.cumsum(lengths)])
+    symbols = np.concatenate([np.empty(0, np.uint32), *(texts[i] for i in order)])
+    rows = (symbols * np.uint32(40503) >> np.uint32(4)) % np.uint32(CLASSES) * np.uint32(PERIOD)
+    rows = rows.astype(np.int32)
+    steps = np.empty(len(rows), np.int32)
+    table, now, at = waits().ravel(), np.zeros(len(texts), np.int32), starts[:-1].copy()
+    together = int(lengths[FEW]) if len(texts) > FEW else 0
+    active = len(lengths) - np.searchsorted(lengths[::-1], np.arange(together), "right")
+    for n in active.tolist():
+        here, place = now[:n], at[:n]
+        steps[place] = here
+        here += table[rows[place] + (here & PERIOD - 1)]
+        place += 1
+    waiting = memoryview(table)
+    for k in range(min(FEW, len(texts))):
+        step, reached = int(now[k]), []
+        for row in rows[at[k]:starts[k + 1]].tolist():
+            reached.append(step)
+            step += waiting[row + (step & PERIOD - 1)]
+        steps[at[k]:starts[k + 1]] = reached
+    found = dict(zip(order, zip(starts.tolist(), starts[1:].tolist())))
+    for i in range(len(texts)):
+        yield steps[slice(*found[i])]
 
 
 def fingerprints(texts: list[str]) -> list[str]:
@@ -147,7 +155,6 @@ def find_similar(queries: DataFrame, prints: DataFrame, least: float = 0.75) ->
     that share a band are verified on all bits. Returns ``query_fingerprint``, ``fingerprint`` and
     ``likeness`` of at least ``least``; joining ``doc_id`` on gives the documents.
     """
-    work_root(prints.sparkSession)
     asked = queries.select(F.col("fingerprint").alias("query_fingerprint")).distinct()
     known = prints.select("fingerprint").distinct()
     pairs = (asked.withColumn("band", F.explode(band_keys(F.col("query_fingerprint"))))

@@ -7,12 +7,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plantpulse.config import fresh_dir
 from plantpulse.llm.bpe import encode_documents
 from plantpulse.llm.exact_dedup import find_copies
+from plantpulse.llm.html_text import extract_main_text
 from plantpulse.llm.language import identify_languages, learn_languages
 from plantpulse.llm.mixing import mix_sources
 from plantpulse.llm.near_dedup import group_near_duplicates
+from plantpulse.llm.packing import write_packed
 from plantpulse.llm.token_counts import count_tokens
+from plantpulse.llm.toxicity import classify_toxicity, learn_toxicity
 from plantpulse.sources.tables import read_table
 
 
@@ -62,3 +66,25 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5
     docs = docs.withColumn("held_out", fold == 0)
     return identify_languages(docs, learn_languages(docs.where("not held_out")), "held_out")
+
+
+def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The article of each web page."""
+    return extract_main_text(read_table(spark, sf_dir, "pages"))
+
+
+def toxic_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How likely each document is of low quality and toxic, learned from the labelled ones."""
+    docs, labels = (read_table(spark, sf_dir, t) for t in ("documents", "labels"))
+    labels = labels.select("doc_id", (1 - F.col("quality")).alias("low_quality"), "toxic")
+    chain = learn_toxicity(docs.select("doc_id", "text").join(labels, "doc_id"),
+                           ["low_quality", "toxic"])
+    return classify_toxicity(docs, chain).withColumn("toxic", F.col("p_toxic") >= 0.5)
+
+
+def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All documents as packed sequences of 2,048 tokens, written to the shared work folder."""
+    output = fresh_dir(spark, "packed")
+    write_packed(read_table(spark, sf_dir, "documents"), tokenizer_path("byte_bpe_50k.json"), output,
+                 padding=50256)
+    return spark.read.parquet(output)

@@ -32,26 +32,34 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
-def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of every word of all texts, and how many words come before each text's end."""
-    data = np.frombuffer(b" " + b" ".join(texts) + b" ", np.uint8)
-    white = WHITE[data]
-    starts = np.flatnonzero(white[:-1] & ~white[1:]) + 1
-    ends = np.flatnonzero(~white[:-1] & white[1:]) + 1
-    size = 1 << int(len(data)).bit_length()
-    # Differences of a running sum of byte values times powers, shifted back to the word's start.
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(byte_values()[data] * powers(BASE, size)[:len(data)], out=sums[1:])
-    inverse = powers(pow(BASE, -1, 1 << 64), size)
-    hashes = mix((sums[ends] - sums[starts]) * inverse[starts] + (ends - starts).astype(np.uint64))
-    text_ends = np.cumsum([len(t) + 1 for t in texts]) if texts else np.empty(0, np.int64)
-    return hashes, np.searchsorted(starts, text_ends + 1)
+class Words:
+    """The words of many texts, cut at bytes where ``apart`` is true, with hashes of their parts."""
+
+    def __init__(self, texts: list[bytes], apart: np.ndarray = WHITE):
+        data = np.frombuffer(b" " + b" ".join(texts) + b" ", np.uint8)
+        cut = apart[data]
+        self.starts = np.flatnonzero(cut[:-1] & ~cut[1:]) + 1
+        self.ends = np.flatnonzero(~cut[:-1] & cut[1:]) + 1
+        text_ends = np.cumsum([len(t) + 1 for t in texts]) if texts else np.empty(0, np.int64)
+        self.text_ends = np.searchsorted(self.starts, text_ends + 1)
+        size = 1 << int(len(data)).bit_length()
+        # Differences of a running sum of byte values times powers, shifted back to the start.
+        self.sums = np.zeros(len(data) + 1, np.uint64)
+        np.cumsum(byte_values()[data] * powers(BASE, size)[:len(data)], out=self.sums[1:])
+        self.inverse = powers(pow(BASE, -1, 1 << 64), size)
+
+    def hashes(self, longest: int | None = None) -> np.ndarray:
+        """The hash of every word, or of its first ``longest`` bytes."""
+        ends = self.ends if longest is None else np.minimum(self.ends, self.starts + longest)
+        sums = self.sums[ends] - self.sums[self.starts]
+        return mix(sums * self.inverse[self.starts] + (ends - self.starts).astype(np.uint64))
 
 
 def shingle_sets(texts: list[bytes], words: int) -> list[np.ndarray]:
     """The sorted, distinct shingles of each text. A text with fewer than ``words`` words is one
     shingle as a whole, and one without any word has none."""
-    hashes, ends = word_hashes(texts)
+    found = Words(texts)
+    hashes, ends = found.hashes(), found.text_ends
     joined = hashes[:max(0, len(hashes) - words + 1)]
     for i in range(1, words):
         joined = mix(joined * MIX + hashes[i:len(hashes) - words + 1 + i])
