@@ -31,7 +31,7 @@ from plantpulse.llm.components import connected_components
 from plantpulse.llm.shingles import shingle_sets
 
 COORDINATES = 48
-BLOCK_ROWS = 2048
+BLOCK_ROWS = 512
 SET_BYTES = 2 << 20
 
 
@@ -128,8 +128,8 @@ def similar(total, apart, percent: int):
 def compare_members(stars: DataFrame, percent: int) -> DataFrame:
     """Links between a hub's members of which at least one isn't linked with the hub.
 
-    Members and unlinked members are cut into blocks of about 2,048 rows, and each pair of blocks is
-    compared in a task of its own.
+    Members and unlinked members are cut into blocks of about 512 rows, and pairs of blocks are dealt
+    out on their own, so that a large group is spread over all tasks.
     """
     groups = (stars.where("members > 1").groupBy("hub")
               .agg(F.sum(F.when(F.col("linked"), 0).otherwise(1)).alias("open"))
@@ -147,7 +147,7 @@ def compare_members(stars: DataFrame, percent: int) -> DataFrame:
     def run(block: pd.DataFrame) -> pd.DataFrame:
         return links_in_block(block[~block["asks"]], block[block["asks"]], percent)
 
-    return (members.unionByName(asking).groupBy("hub", "i", "j")
+    return (members.unionByName(asking).repartition("hub", "i", "j").groupBy("hub", "i", "j")
             .applyInPandas(run, "a long, b long"))
 
 
