@@ -2,21 +2,32 @@
 
 from __future__ import annotations
 
+from base64 import b64decode
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plantpulse.llm.batches import text_slices
-from plantpulse.llm.bpe import vocabulary
+from plantpulse.llm.bpe import WORDS
 
 BUFFER_TOKENS = 4 << 20
 SCHEMA = ("token_ids binary, position_ids binary, segment_ends array<int>, doc_ids array<long>, "
           "doc_offsets array<int>, n_tokens int")
 
 
+@lru_cache(maxsize=2)
+def encoding(path: str) -> tiktoken.Encoding:
+    """A byte-level vocabulary in the rank format of ``tiktoken``, one copy per Python worker."""
+    with open(path, "rb") as file:
+        ranks = {b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
+    return tiktoken.Encoding(path, pat_str=WORDS.pattern, mergeable_ranks=ranks, special_tokens={})
+
+
 class RoomTree:
     """Open sequences by the room they have left; finds the one with the least room that suffices.
 
@@ -104,13 +115,15 @@ def pack_documents(docs: DataFrame, path: str, capacity: int = 2048, padding: in
     ``position_ids`` are little-endian 32-bit integers, positions start at 0 again in each segment,
     and ``segment_ends`` holds the cumulative lengths from 0 on. The rest, beyond ``n_tokens``, is
     ``padding``. Documents without tokens are in no sequence. Tasks pack about four million tokens at
-    a time. ``path`` names a vocabulary file that every executor has.
+    a time. ``path`` names a ``tiktoken`` rank file that every executor has; strings of special tokens
+    are ordinary text.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe, pieces, held = vocabulary(path), [], 0
+        tokenizer, pieces, held = encoding(path), [], 0
         for rows in text_slices(batches):
-            tokens = bpe.encode(rows.column("text").to_pylist())
-            for doc_id, ids in zip(rows.column("doc_id").to_pylist(), tokens):
+            for doc_id, text in zip(rows.column("doc_id").to_pylist(),
+                                    rows.column("text").to_pylist()):
+                ids = tokenizer.encode_to_numpy(text, disallowed_special=())
                 pieces += [(doc_id, i, ids[i:i + capacity]) for i in range(0, len(ids), capacity)]
                 held += len(ids)
             if held >= BUFFER_TOKENS:

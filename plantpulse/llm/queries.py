@@ -85,6 +85,6 @@ def toxic_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All documents as packed sequences of 2,048 tokens, written to the shared work folder."""
     output = fresh_dir(spark, "packed")
-    write_packed(read_table(spark, sf_dir, "documents"), tokenizer_path("byte_bpe_50k.json"), output,
+    write_packed(read_table(spark, sf_dir, "documents"), tokenizer_path("byte_bpe_50k.tiktoken"), output,
                  padding=50256)
     return spark.read.parquet(output)
