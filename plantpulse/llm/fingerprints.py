@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from plantpulse.llm.batches import text_slices
 
 BITS = 512
+SLICE_BYTES = 4 << 20  # more texts at once make the walk faster
 CLASSES = 64           # characters share random bits by class
 PERIOD = 1 << 14       # steps after which the random bits repeat
 GRAM = 5               # characters that decide a sampled bit
@@ -103,7 +104,8 @@ def fingerprints(texts: list[str]) -> list[str]:
             inside = np.minimum(places + i, len(text) - 1)
             grams = (grams + text[inside]) * np.uint64(0x9E3779B97F4A7C15)
             grams ^= grams >> np.uint64(31)
-        found.append(np.packbits((grams >> np.uint64(40) & np.uint64(1)).astype(bool)).tobytes().hex())
+        bits = (grams >> np.uint64(40) & np.uint64(1)).astype(bool)
+        found.append(np.packbits(bits).tobytes().hex())
     return found
 
 
@@ -118,7 +120,7 @@ def add_fingerprints(docs: DataFrame, columns: dict[str, str]) -> DataFrame:
     texts = [F.coalesce(c, F.lit("")).alias(c) for c in columns]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches, next(iter(columns))):
+        for part in text_slices(batches, next(iter(columns)), SLICE_BYTES):
             out = {c: part.column(c) for c in others}
             for text, name in columns.items():
                 out[name] = fingerprints(part.column(text).to_pylist())

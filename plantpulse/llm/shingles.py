@@ -20,11 +20,16 @@ def byte_values() -> np.ndarray:
     return values
 
 
-@lru_cache(maxsize=16)
+POWERS: dict[int, np.ndarray] = {}
+
+
 def powers(base: int, size: int) -> np.ndarray:
-    steps = np.full(size, base, np.uint64)
-    steps[0] = 1
-    return np.cumprod(steps)
+    """At least ``size`` powers of a number modulo 2**64, kept for the next call."""
+    if len(POWERS.get(base, ())) < size:
+        steps = np.full(size + size // 8, base, np.uint64)
+        steps[0] = 1
+        POWERS[base] = np.cumprod(steps)
+    return POWERS[base]
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -42,7 +47,7 @@ class Words:
         self.ends = np.flatnonzero(~cut[:-1] & cut[1:]) + 1
         text_ends = np.cumsum([len(t) + 1 for t in texts]) if texts else np.empty(0, np.int64)
         self.text_ends = np.searchsorted(self.starts, text_ends + 1)
-        size = 1 << int(len(data)).bit_length()
+        size = len(data) + 1
         # Differences of a running sum of byte values times powers, shifted back to the start.
         self.sums = np.zeros(len(data) + 1, np.uint64)
         np.cumsum(byte_values()[data] * powers(BASE, size)[:len(data)], out=self.sums[1:])
