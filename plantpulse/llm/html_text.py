@@ -89,12 +89,14 @@ def blocks(page: str) -> Iterator[tuple[str, str]]:
         if name in SPACES:
             pieces.append(" ")
         if name not in BLOCKS:
-            if not (name and stack and stack[-1][1]) and token[4] and not token[2] and (
-                    name not in VOID and is_apart(name, token[4], False)):
-                yield from flush()
-                stack.append((name, True))
-            elif token[2] and stack and stack[-1][0] == name:
-                stack.pop()
+            if token[2]:
+                if stack and stack[-1][0] == name:
+                    stack.pop()
+            elif name and name not in VOID:
+                # Of inline elements, only those apart from the article are followed to their end.
+                around = stack[-1] if stack else ("", False)
+                if name == around[0] if around[1] else is_apart(name, token[4], False):
+                    stack.append((name, True))
             continue
         yield from flush()
         if token[2]:
@@ -182,10 +184,11 @@ def join_paths(rows: pd.DataFrame) -> pd.DataFrame:
 
 
 def main_text(page: str, region: str, fixed: set[str]) -> str:
-    """The blocks of a page in the region of its wrapper, or all blocks if it has none there."""
+    """The blocks of a page in the region of its wrapper. A page that has none there keeps all but
+    the template's own."""
     found = list(blocks(page))
-    inside = [b for b in found if region and (b[0] + "/").startswith(region + "/")]
-    return "\n".join(text for path, text in inside or found if path not in fixed)
+    inside = [text for path, text in found if region and (path + "/").startswith(region + "/")]
+    return "\n".join(inside or [text for path, text in found if path not in fixed])
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
