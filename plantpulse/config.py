@@ -1,8 +1,7 @@
 """Pipeline settings and the shared working folder.
 
-The streaming job is configured by the environment variables it has always used; every setting
-is also a field of :class:`PipelineConfig`, and the hard-coded thresholds of the original job are
-parameters here with the same defaults.
+The streaming job is configured by environment variables; every setting is also a field of
+:class:`PipelineConfig`, and so are the thresholds of the quality and alert rules.
 """
 
 from __future__ import annotations
@@ -69,7 +68,7 @@ class PipelineConfig:
     brokers: str | None = "kafka:9092"
     source_topic: str = "sensor_events"
     alert_topic: str = "sensor_alerts"
-    root: str = "s3a://rt-stream"
+    root: str = field(kw_only=True)  # the bucket or folder that holds all outputs
     curated_path: str | None = None
     checkpoint_root: str | None = None
     max_offsets_per_trigger: int | None = None
@@ -113,11 +112,13 @@ class PipelineConfig:
     def from_env(cls, env: dict | None = None) -> "PipelineConfig":
         """Read the job's environment variables; unset ones keep their defaults.
 
-        Debug sinks are on only when ``DEBUG_SINKS`` is ``1``; unlike the original job they are
-        off when it is unset, because the complete-mode debug query keeps every window forever.
+        ``S3_BUCKET_ROOT`` is required. Debug sinks are on only when ``DEBUG_SINKS`` is ``1``,
+        because the complete-mode debug query keeps every window forever.
         """
         env = os.environ if env is None else env
-        root = env.get("S3_BUCKET_ROOT", cls.root)
+        root = env.get("S3_BUCKET_ROOT")
+        if not root:
+            raise ValueError("S3_BUCKET_ROOT must name where the job writes")
         cap = env.get("MAX_OFFSETS_PER_TRIGGER")
         return cls(
             brokers=env.get("KAFKA_BOOTSTRAP_SERVERS", "kafka:9092"),
@@ -154,13 +155,15 @@ def work_root(spark: SparkSession) -> str:
     """The shared folder for tables and checkpoints that jobs write for their own use.
 
     This is the session's checkpoint directory (``spark.checkpoint.dir``), which on a cluster
-    names shared storage. Only where it is unset, as in a local session, a fresh local folder is
-    made and registered as the checkpoint directory.
+    names shared storage; there it must be set. Only a local session without one gets a fresh local
+    folder, which is registered as the checkpoint directory.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if not current:
         configured = sc.getConf().get("spark.checkpoint.dir", None)
+        if not configured and not re.match(r"local(\[|$)", sc.master):
+            raise ValueError("spark.checkpoint.dir must name a folder that all executors share")
         sc.setCheckpointDir(configured or tempfile.mkdtemp(prefix="plantpulse-"))
         current = sc.getCheckpointDir()
     return current.rstrip("/")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, functions as F
 from plantpulse.config import Thresholds
 from plantpulse.functions.labels import status_label
 from plantpulse.functions.predicates import is_anomaly
+from plantpulse.functions.time import floor_time
 from plantpulse.operators import sessions
 
 _DEFAULT = Thresholds()
@@ -35,6 +36,13 @@ def alert_rate(clean: DataFrame, th: Thresholds = _DEFAULT) -> DataFrame:
             .withColumn("alert_share", F.col("n_alerts") / F.col("n_clean")))
 
 
+def alert_rate_by_hour(clean: DataFrame, th: Thresholds = _DEFAULT) -> DataFrame:
+    """Share of clean readings that alert, per UTC hour of their event time and site."""
+    return (clean.groupBy(floor_time(F.col("event_ts"), 3600).alias("hour_start"), "site")
+            .agg(F.count(F.lit(1)).alias("n_clean"), F.count_if(is_anomaly(th)).alias("n_alerts"))
+            .withColumn("alert_share", F.col("n_alerts") / F.col("n_clean")))
+
+
 def alert_episodes(anomalies_df: DataFrame, gap_seconds: float = 60.0, bucket_seconds: float = 600.0) -> DataFrame:
     """Each device's alerts grouped into episodes separated by more than ``gap_seconds``."""
     rows = anomalies_df.where(F.col("event_ts").isNotNull())
@@ -42,6 +50,7 @@ def alert_episodes(anomalies_df: DataFrame, gap_seconds: float = 60.0, bucket_se
         rows, ["device_id"], "event_ts", gap_seconds,
         partial_aggs=[F.count(F.lit(1)).alias("_n"),
                       F.max("temperature_c").alias("_t"), F.max("vibration_g").alias("_v")],
+        combine_aggs=[F.sum("_n").alias("_n"), F.max("_t").alias("_t"), F.max("_v").alias("_v")],
         merge_aggs=[F.sum("_n").alias("n_alerts"),
                     F.max("_t").alias("max_temperature_c"), F.max("_v").alias("max_vibration_g")],
         bucket_seconds=bucket_seconds)

@@ -9,8 +9,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql.types import ArrayType, DataType, MapType, StringType
 
-from plantpulse.functions.labels import status_label
 from plantpulse.functions.time import ALERT_TIME, WIRE_TIME, TimeFormat, parse_instant
 from plantpulse.schemas import ALERT_WIRE_SCHEMA, READING_COLUMNS, WIRE_FIELDS, WIRE_SCHEMA
 
@@ -35,15 +35,22 @@ def parse_payload(value: Column, schema=WIRE_SCHEMA) -> Column:
     number where a double is expected) is NULL on its own; NaN, bare or quoted, is NaN. Numbers in
     text fields keep their text.
     """
+    return one_object(value, schema)
+
+
+def one_object(value: Column, schema: DataType) -> Column:
+    """The single JSON object that a payload consists of; NULL for anything more or less."""
     text = value.cast("string")
-    return F.when(F.is_valid_utf8(text), F.from_json(text, schema))
+    # A parser that reads a list sees what follows the first object, which it would else ignore.
+    found = F.from_json(F.when(F.is_valid_utf8(text), F.concat(F.lit("["), text, F.lit("]"))),
+                        ArrayType(schema), {"allowSingleQuotes": "false"})
+    return F.transform(F.array(found), lambda x: F.when(F.size(x) == 1, F.get(x, 0)))[0]
 
 
 def payload_fields(value: Column) -> Column:
     """The payload's top-level fields as a map of name to raw value text (NULL for JSON null),
     or NULL when the payload is not valid UTF-8 holding exactly one JSON object."""
-    text = value.cast("string")
-    return F.when(F.is_valid_utf8(text), F.from_json(text, "map<string,string>"))
+    return one_object(value, MapType(StringType(), StringType()))
 
 
 def parse_once(messages: DataFrame, parsed: Column, keep: Sequence[str], fields: Sequence[str]) -> DataFrame:
@@ -109,13 +116,6 @@ def encode_events(readings_df: DataFrame, key_by: str = "device_id") -> DataFram
     return readings_df.select(*extra, key.alias("key"), body.cast("binary").alias("value"))
 
 
-def label_readings(readings_df: DataFrame, thresholds=None) -> DataFrame:
-    """Readings with ``label`` (``OK``, ``HOT``, ``VIB``, ``HOT_VIB``) from their values; the
-    sent ``status`` is kept unchanged and plays no part."""
-    args = () if thresholds is None else (thresholds,)
-    return readings_df.withColumn("label", status_label(F.col("temperature_c"), F.col("vibration_g"), *args))
-
-
 def parse_alerts(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Alert-topic records to typed readings. The body is parsed like a wire event; its
     ``event_ts`` takes Z or a +HH:MM offset."""

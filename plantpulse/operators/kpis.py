@@ -132,13 +132,13 @@ def device_line_mismatch(clean: DataFrame) -> DataFrame:
     """Per device, the line it reports most often and how many clean readings name another one,
     to catch misrouted or mislabelled devices. Ties for the usual line go to the smaller text.
     Works on (device, line) counts, so its size is bounded by devices times lines."""
+    n, named = F.col("n"), F.col("line").isNotNull()
     counts = (clean.where(F.col("device_id").isNotNull())
               .groupBy("device_id", "line").agg(F.count(F.lit(1)).alias("n")))
-    usual = (counts.where(F.col("line").isNotNull())
-             .groupBy("device_id").agg(F.min(F.struct((-F.col("n")).alias("neg"), F.col("line"))).alias("u"))
-             .select("device_id", F.col("u.line").alias("usual_line")))
-    joined = counts.join(usual, "device_id", "left")
-    other = F.col("line").isNotNull() & F.col("usual_line").isNotNull() & (F.col("line") != F.col("usual_line"))
-    return (joined.groupBy("device_id", "usual_line")
-            .agg(F.sum("n").alias("n_clean"), F.sum(F.when(other, F.col("n")).otherwise(0)).alias("n_other_line"))
+    usual = F.min(F.when(named, F.struct((-n).alias("neg"), F.col("line"))))
+    return (counts.groupBy("device_id")
+            .agg(usual.alias("u"), F.sum("n").alias("n_clean"),
+                 F.coalesce(F.sum(F.when(named, n)), F.lit(0)).alias("_named"))
+            .select("device_id", F.col("u.line").alias("usual_line"), "n_clean",
+                    (F.col("_named") + F.coalesce("u.neg", F.lit(0))).alias("n_other_line"))
             .withColumn("other_share", F.col("n_other_line") / F.col("n_clean")))

@@ -47,12 +47,6 @@ def quarantine_missing_key(readings: DataFrame) -> DataFrame:
     return readings.where(missing_key())
 
 
-QUARANTINE_RULES = {
-    "invalid_temp": lambda th: out_of_range_temperature(th),
-    "missing_key": lambda th: missing_key(),
-}
-
-
 def dq_summary(readings: DataFrame, th: Thresholds = _DEFAULT) -> DataFrame:
     """One row: readings, and the size of each quarantine. All three are 0 for no readings."""
     return readings.agg(

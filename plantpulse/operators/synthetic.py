@@ -21,7 +21,8 @@ from pyspark.sql import Column, DataFrame, functions as F
 from plantpulse.functions import draws
 from plantpulse.functions.labels import status_label
 
-# Device ids are 'MTR-' and five digits, so a pool holds at most 100,000 distinct ids. Pool
+# Device ids are 'MTR-' and five digits, so a pool holds at most 100,000 distinct ids; a run that
+# asks for more fails. Pool
 # index i maps to (i * 7919 + offset) mod 100000; 7919 is prime and shares no factor with
 # 100000, so distinct indexes give distinct ids.
 ID_SPACE = 100_000
@@ -41,7 +42,10 @@ def run_sizes(runs: DataFrame) -> DataFrame:
 def readings_for(rows: DataFrame) -> DataFrame:
     """Readings for rows carrying the run's settings, ``seq`` and ``_seed``."""
     seed, seq = F.col("_seed"), F.col("seq")
-    pool = F.greatest(F.col("n_devices"), F.lit(1)).cast("long")
+    too_many = F.raise_error(F.format_string(
+        "run asks for %d devices, but ids have five digits", F.col("n_devices"))).cast("long")
+    pool = F.when(F.col("n_devices") > ID_SPACE, too_many).otherwise(
+        F.greatest(F.col("n_devices"), F.lit(1)).cast("long"))
     index = F.floor(draws.uniform(seed, seq, F.lit("device")) * pool)
     offset = F.pmod(F.xxhash64(seed, F.lit("pool")), F.lit(ID_SPACE))
     device = F.concat(F.lit("MTR-"), F.lpad(F.pmod(index * F.lit(ID_STRIDE) + offset, F.lit(ID_SPACE)).cast("string"), 5, "0"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from plantpulse.config import Thresholds
 from plantpulse.functions.predicates import is_clean
@@ -47,7 +47,11 @@ def topic_throughput(messages: DataFrame) -> DataFrame:
 def payload_field_profile(messages: DataFrame) -> DataFrame:
     """Top-level JSON fields the payloads carry: records with the field, records where it is
     JSON null, and whether it belongs to the wire schema."""
-    fields = messages.select(F.explode(payload_fields(F.col("value"))).alias("field", "raw"))
+    parsed = messages.select(payload_fields(F.col("value")).alias("fields"))
+    # A name that a payload repeats counts once.
+    names = F.explode(F.array_distinct(F.map_keys("fields")))
+    fields = parsed.select("fields", names.alias("field")).select(
+        "field", F.try_element_at("fields", F.col("field")).alias("raw"))
     return (fields.groupBy("field")
             .agg(F.count(F.lit(1)).alias("n_records"), F.count_if(F.col("raw").isNull()).alias("n_null"))
             .withColumn("declared", F.col("field").isin(*WIRE_FIELDS)))
@@ -73,3 +77,14 @@ def ingest_lag_quantiles(clean_with_arrival: DataFrame, accuracy: int = 10_000)
             .agg(F.count(F.lit(1)).alias("n"), q.alias("q"))
             .select("hour_start", "n", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p95"),
                     F.col("q")[2].alias("p99")))
+
+
+def newest_records(messages: DataFrame, n: int = 5) -> DataFrame:
+    """The records with the ``n`` largest offsets of each topic partition, decoded, copies once."""
+    newest = Window.partitionBy("topic", "partition").orderBy(F.desc("offset"))
+    offsets = (messages.select("topic", "partition", "offset").distinct()
+               .withColumn("_place", F.row_number().over(newest)).where(F.col("_place") <= n))
+    record = ["topic", "partition", "offset"]
+    return (messages.join(offsets.drop("_place"), record, "left_semi").dropDuplicates(record)
+            .select(*record, "timestamp", utf8_text(F.col("key")).alias("key"),
+                    utf8_text(F.col("value")).alias("value")))

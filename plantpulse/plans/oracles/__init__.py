@@ -21,6 +21,7 @@ def statements() -> dict[str, str]:
         "classify_status": R.CLASSIFY_STATUS_SQL,
         "status_consistency": R.STATUS_CONSISTENCY_SQL,
         "alert_rate": R.ALERT_RATE_SQL,
+        "alert_rate_by_hour": R.ALERT_RATE_BY_HOUR_SQL,
         "device_kpis": R.DEVICE_KPIS_SQL,
         "device_kpis_1min": R.DEVICE_KPIS_1MIN_SQL,
         "device_kpis_5min": R.DEVICE_KPIS_5MIN_SQL,

@@ -119,6 +119,13 @@ SELECT site, line, count(*)::BIGINT AS n_clean,
        (count(*) FILTER (WHERE temperature_c > 85 OR vibration_g > 0.5))::DOUBLE / count(*) AS alert_share
 FROM clean GROUP BY site, line""")
 
+ALERT_RATE_BY_HOUR_SQL = with_records("""
+SELECT to_timestamp(floor(epoch_us(event_ts) / 3600000000) * 3600) AS hour_start, site,
+       count(*)::BIGINT AS n_clean,
+       count(*) FILTER (WHERE temperature_c > 85 OR vibration_g > 0.5)::BIGINT AS n_alerts,
+       (count(*) FILTER (WHERE temperature_c > 85 OR vibration_g > 0.5))::DOUBLE / count(*) AS alert_share
+FROM clean GROUP BY ALL""")
+
 
 def device_kpis_sql(window_seconds: int) -> str:
     """Per device and epoch-aligned tumbling window of ``window_seconds``."""

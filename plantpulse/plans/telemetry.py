@@ -114,6 +114,15 @@ def alert_rate(spark, folder):
     return alerts.alert_rate(_clean(spark, folder), TH)
 
 
+def alert_rate_by_hour(spark, folder):
+    return alerts.alert_rate_by_hour(_clean(spark, folder), TH)
+
+
+def tail_topic_rows(spark, folder, n: int = 5):
+    """The newest ``n`` records of every topic partition."""
+    return topic_health.newest_records(_messages(spark, folder), n)
+
+
 def alert_episodes(spark, folder, gap_seconds: float = 60.0):
     return alerts.alert_episodes(_anomalies(spark, folder), gap_seconds)
 

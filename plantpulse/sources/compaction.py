@@ -1,8 +1,7 @@
 """Compaction of a date/hour-partitioned Parquet table.
 
-Frequent triggers leave many small files per partition. Compaction rewrites each partition as
-one file with exactly the same rows: the table is copied, one file per partition, to a staging
-folder made for this run, and the copy then replaces the table's partitions with a dynamic
+Frequent writes leave many small files per partition. Compaction rewrites each partition as few
+files with exactly the same rows: the table is copied to a staging folder made for this run, and the copy then replaces the table's partitions with a dynamic
 partition overwrite, which swaps each partition folder as a whole. Stored ``date`` and ``hour``
 values are kept as they are, even where they disagree with the data.
 """
@@ -13,14 +12,16 @@ from pyspark.sql import SparkSession
 
 from plantpulse.config import fresh_dir
 from plantpulse.schemas import CURATED_SCHEMA
+from plantpulse.sources.curated import refuse_stream_output
 
 
 def compact(spark: SparkSession, path: str, schema=CURATED_SCHEMA) -> None:
+    refuse_stream_output(spark, path)
     staging = fresh_dir(spark, "compaction")
     table = spark.read.schema(schema).parquet(path)
-    table.repartition("date", "hour").write.partitionBy("date", "hour").parquet(staging)
+    table.hint("rebalance", "date", "hour").write.partitionBy("date", "hour").parquet(staging)
     copy = spark.read.schema(schema).parquet(staging)
-    (copy.repartition("date", "hour").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (copy.hint("rebalance", "date", "hour").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("date", "hour").parquet(path))
     hstaging = spark._jvm.org.apache.hadoop.fs.Path(staging)
     hstaging.getFileSystem(spark._jsc.hadoopConfiguration()).delete(hstaging, True)

@@ -14,13 +14,22 @@ def read_curated(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(CURATED_SCHEMA).parquet(path)
 
 
+def refuse_stream_output(spark: SparkSession, path: str) -> None:
+    """Raise an error for a table that a streaming query writes. Readers of such a table follow the
+    query's log of files, and would fail once a batch job replaced them."""
+    log = spark._jvm.org.apache.hadoop.fs.Path(path, "_spark_metadata")
+    if log.getFileSystem(spark._jsc.hadoopConfiguration()).exists(log):
+        raise ValueError(f"{path} belongs to a streaming query; write to a table of its own instead")
+
+
 def replace_partitions(kpi: DataFrame, path: str) -> None:
     """Write KPI rows, replacing exactly the date/hour partitions they fall in and leaving every
     other partition as it was. Rerunning with the same rows gives the same table.
 
-    Rows are clustered by partition before the write, so each partition is written by one task
-    as one file instead of one small file per task.
+    Rows are clustered by partition before the write, so a partition becomes a few files of good
+    size; a large one is split over several tasks.
     """
-    rows = kpi.select(*KPI_COLUMNS).repartition("date", "hour")
+    refuse_stream_output(kpi.sparkSession, path)
+    rows = kpi.select(*KPI_COLUMNS).hint("rebalance", "date", "hour")
     (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("date", "hour").parquet(path))

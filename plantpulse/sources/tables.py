@@ -15,17 +15,12 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that has fewer splits than the cluster has cores (a few large row groups)
-    over all of them before per-record work such as JSON parsing. A large archive has far more
-    splits than cores and is left as it is, so this never adds a shuffle at scale."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
-
-
-def read_messages(spark: SparkSession, folder: str, name: str = "sensor_messages") -> DataFrame:
-    """An archived topic: records with the Kafka source's columns."""
-    return spread(spark.read.schema(MESSAGE_SCHEMA).parquet(table_path(folder, name)))
+def read_messages(spark: SparkSession, folder: str, name: str = "sensor_messages",
+                  partitions: int | None = None) -> DataFrame:
+    """An archived topic: records with the Kafka source's columns. ``partitions`` deals the records
+    out anew, for archives of a few large row groups; other archives are better left as they are."""
+    records = spark.read.schema(MESSAGE_SCHEMA).parquet(table_path(folder, name))
+    return records.repartition(partitions) if partitions else records
 
 
 def read_curated_table(spark: SparkSession, folder: str, name: str = "curated_kpis") -> DataFrame:

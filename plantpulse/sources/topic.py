@@ -72,13 +72,6 @@ def read_topic_stream(spark: SparkSession, src: TopicSource) -> DataFrame:
     return reader.parquet(streamable_path(spark, src.archive))
 
 
-def read_topic_batch(spark: SparkSession, src: TopicSource) -> DataFrame:
-    """Every record currently in the topic, from the earliest offsets."""
-    if src.brokers:
-        return spark.read.format("kafka").options(**src.kafka_options(streaming=False)).load()
-    return spark.read.schema(MESSAGE_SCHEMA).parquet(src.archive)
-
-
 @dataclass(frozen=True)
 class TopicSink:
     """A topic to publish to: Kafka when ``brokers`` is set, else files of ``key``/``value``

@@ -83,8 +83,7 @@ def start_debug(spark: SparkSession, cfg: PipelineConfig, folder: str | None = N
     clean_w = clean.writeStream.outputMode("append").queryName("debug_clean")
     kpi_w = snapshot.writeStream.outputMode("complete").queryName("debug_kpis")
     if folder is None:
-        clean_w = clean_w.format("console").option("truncate", "false")
-        kpi_w = kpi_w.format("console").option("truncate", "false")
+        clean_w, kpi_w = clean_w.foreachBatch(show_rows(20)), kpi_w.foreachBatch(show_rows(20))
     else:
         clean_w = (clean_w.format("parquet").option("path", f"{folder}/clean")
                    .option("checkpointLocation", f"{cfg.checkpoints}/debug/clean").trigger(availableNow=True))
@@ -93,6 +92,14 @@ def start_debug(spark: SparkSession, cfg: PipelineConfig, folder: str | None = N
     return [clean_w.start(), kpi_w.start()]
 
 
+def show_rows(n: int):
+    """A batch writer that prints ``n`` rows untruncated; only these reach the driver."""
+    def write(batch: DataFrame, epoch: int) -> None:
+        print(f"Batch {epoch}")
+        batch.show(n, truncate=False)
+    return write
+
+
 def start_pipeline(spark: SparkSession, cfg: PipelineConfig, available_now: bool = False) -> list[StreamingQuery]:
     """Start every query of the job; debug queries only when switched on."""
     queries = [start_alerts(spark, cfg, available_now), start_curated(spark, cfg, available_now),
@@ -117,7 +124,6 @@ def run_pipeline(spark: SparkSession, cfg: PipelineConfig) -> None:
 def tail(spark: SparkSession, src: TopicSource, num_rows: int = 5, available_now: bool = False) -> StreamingQuery:
     """Print each new micro-batch's decoded key and value, ``num_rows`` rows per batch."""
     records = read_topic_stream(spark, src)
-    writer = (codec.decode_envelope(records).writeStream.format("console")
-              .option("numRows", str(num_rows)).option("truncate", "false").queryName("tail"))
+    writer = codec.decode_envelope(records).writeStream.foreachBatch(show_rows(num_rows)).queryName("tail")
     return (writer.trigger(availableNow=True) if available_now else writer).start()
 

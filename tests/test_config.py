@@ -1,5 +1,7 @@
 """Job settings, connector options and durations, without a Spark session."""
 
+import pytest
+
 from plantpulse.config import PipelineConfig, duration_seconds, object_store_conf, spark_interval
 from plantpulse.sources.topic import TopicSink, TopicSource
 from plantpulse.streaming.jobs import alert_sink_of, source_of
@@ -11,7 +13,9 @@ def test_settings_from_environment():
     cfg = PipelineConfig.from_env(env)
     assert cfg.curated == "s3a://bucket/curated" and cfg.checkpoints == "s3a://bucket/_chk"
     assert (cfg.window_seconds, cfg.watermark_seconds, cfg.trigger_seconds) == (60, 120, 30)
-    assert not cfg.debug_sinks and PipelineConfig.from_env({"DEBUG_SINKS": "1"}).debug_sinks
+    assert not cfg.debug_sinks and PipelineConfig.from_env(env | {"DEBUG_SINKS": "1"}).debug_sinks
+    with pytest.raises(ValueError):
+        PipelineConfig.from_env({})
     opts = source_of(cfg).kafka_options()
     assert opts["subscribe"] == "src" and opts["maxOffsetsPerTrigger"] == "1000"
     assert opts["failOnDataLoss"] == "false" and opts["startingOffsets"] == "latest"
