@@ -21,6 +21,7 @@ from plantpulse.llm.shingles import Words
 FEATURES = 1 << 18
 STARTS = (None, 5, 7)   # whole words, and their first bytes for words with many endings
 CHOSEN = 3000
+RARE = 3                # words of fewer training texts say little
 FOLDS = 5
 STEPS = 150
 SHRINK = 0.3
@@ -53,7 +54,12 @@ class Examples:
     def __init__(self, features: list[np.ndarray]):
         self.rows = len(features)
         self.flat = np.concatenate([np.empty(0, np.int32), *features])
-        self.owner = np.repeat(np.arange(self.rows), [len(f) for f in features])
+        self.owner = np.repeat(np.arange(self.rows, dtype=np.int32), [len(f) for f in features])
+
+    def drop_rare(self, least: int) -> None:
+        """Forget words that fewer than ``least`` texts have."""
+        common = np.bincount(self.flat, minlength=FEATURES)[self.flat] >= least
+        self.flat, self.owner = self.flat[common], self.owner[common]
 
 
 def log_odds(flat: np.ndarray, owner: np.ndarray, rows: int, earlier: np.ndarray,
@@ -90,7 +96,7 @@ def fit(name: str, examples: Examples, earlier: np.ndarray, truth: np.ndarray,
 
 
 def learn_toxicity(labelled: DataFrame, categories: Sequence[str],
-                   examples: int = 10_000) -> list[Category]:
+                   examples: int = 4000) -> list[Category]:
     """A chain for the 0/1 columns ``categories`` of ``labelled`` (``doc_id``, ``text``), in order.
 
     About ``examples`` whole texts, chosen by a hash of ``doc_id``, are learned from on the driver.
@@ -113,10 +119,11 @@ def learn_toxicity(labelled: DataFrame, categories: Sequence[str],
         return run
 
     schema = "doc_id long, " + "".join(f"{c} double, " for c in names) + "features array<int>"
-    sample = map_texts(labelled.where(draw < min(1.0, examples / n)).select("doc_id", "text", *columns),
-                       per_slice, schema, "doc_id", *names).toPandas()
+    chosen = labelled.where(draw < min(1.0, examples / n)).select("doc_id", "text", *columns)
+    sample = map_texts(chosen, per_slice, schema, "doc_id", *names).toPandas()
     sample = sample.sort_values("doc_id", ignore_index=True)
-    data, fold = Examples(sample["features"].tolist()), np.arange(len(sample)) % FOLDS
+    data, fold = Examples(sample.pop("features").tolist()), np.arange(len(sample)) % FOLDS
+    data.drop_rare(RARE)
     chain, earlier = [], np.empty((len(sample), 0))
     for name, column in zip(categories, names):
         truth = sample[column].to_numpy()
