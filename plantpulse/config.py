@@ -79,6 +79,7 @@ class PipelineConfig:
     debug_sinks: bool = False
     thresholds: Thresholds = field(default_factory=Thresholds)
     source_archive: str | None = None
+    started_at: str | None = None  # the moment from which "latest" counts on an archive; default: now
     max_files_per_trigger: int | None = None
 
     @property
@@ -112,7 +113,7 @@ class PipelineConfig:
     def from_env(cls, env: dict | None = None) -> "PipelineConfig":
         """Read the job's environment variables; unset ones keep their defaults.
 
-        ``S3_BUCKET_ROOT`` is required. Debug sinks are on only when ``DEBUG_SINKS`` is ``1``,
+        ``S3_BUCKET_ROOT`` is required. ``SOURCE_ARCHIVE`` reads archived records, not Kafka. Debug sinks are on only when ``DEBUG_SINKS`` is ``1``,
         because the complete-mode debug query keeps every window forever.
         """
         env = os.environ if env is None else env
@@ -120,8 +121,10 @@ class PipelineConfig:
         if not root:
             raise ValueError("S3_BUCKET_ROOT must name where the job writes")
         cap = env.get("MAX_OFFSETS_PER_TRIGGER")
+        archive = env.get("SOURCE_ARCHIVE")
         return cls(
-            brokers=env.get("KAFKA_BOOTSTRAP_SERVERS", "kafka:9092"),
+            brokers=None if archive else env.get("KAFKA_BOOTSTRAP_SERVERS", "kafka:9092"),
+            source_archive=archive,
             source_topic=env.get("SOURCE_TOPIC", cls.source_topic),
             alert_topic=env.get("ALERT_TOPIC", cls.alert_topic),
             root=root,

@@ -1,10 +1,8 @@
 """The streaming job run over the archived source topic.
 
-Stateless parts (ingest, alerts, clean readings, the complete-mode snapshot) run as real
-Structured Streaming queries over the archive, triggered until it is drained. The stateful KPI
-sink and the per-batch DQ outputs depend on how records fell into micro-batches; for those, the
-archive is replayed under the live job's trigger interval (see ``streaming.replay``) and the
-outputs are written in the live job's layout.
+Every job starts the live job's own streaming queries and lets them read the archive to its end. What
+depends on the order of arrival (late readings, epochs) follows a table of the micro-batches that the
+live job would have run; see ``streaming.replay``.
 """
 
 from __future__ import annotations
@@ -16,10 +14,7 @@ from plantpulse.operators import codec, kpis, quality
 from plantpulse.schemas import CURATED_SCHEMA, READING_COLUMNS, READING_SCHEMA
 from plantpulse.sources.curated import read_curated, replace_partitions
 from plantpulse.sources.tables import read_messages, table_path
-from plantpulse.sources.topic import publish_batch, read_topic_stream
-from plantpulse.streaming import dq, jobs
-from plantpulse.streaming.replay import StreamReplay
-from plantpulse.streaming.upsert import merge_kpis
+from plantpulse.streaming import dq, jobs, replay
 
 SOURCE = "sensor_messages"
 
@@ -33,17 +28,23 @@ def archive_config(spark: SparkSession, folder: str, name: str, **changes) -> Pi
     return base.with_(**changes)
 
 
-def _drain(query) -> None:
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise RuntimeError(f"streaming query {query.name} failed") from query.exception()
+def _drain(*queries) -> None:
+    jobs.await_queries(list(queries), all_of_them=True)
+
+
+def write_batches(spark: SparkSession, messages: DataFrame, cfg: PipelineConfig,
+                  stop_after_batch: int | None = None) -> DataFrame:
+    """The micro-batches of an archived topic as a small table, which several queries then read."""
+    path = f"{cfg.root}/batches"
+    replay.plan_batches(messages, cfg, stop_after_batch).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Every record delivered once, decoded, with partition and offset, read as a stream from the
     earliest offsets with checkpointed progress."""
     cfg = archive_config(spark, folder, "ingest")
-    records = read_topic_stream(spark, jobs.source_of(cfg))
+    records = jobs.source_records(spark, cfg)
     decoded = records.select(codec.utf8_text(F.col("key")).alias("key"), codec.utf8_text(F.col("value")).alias("value"),
                              "partition", "offset")
     out = f"{cfg.root}/ingested"
@@ -64,8 +65,7 @@ def stream_clean_readings(spark: SparkSession, folder: str) -> DataFrame:
     cfg = archive_config(spark, folder, "debug", debug_sinks=True)
     out = f"{cfg.root}/debug"
     queries = jobs.start_debug(spark, cfg, folder=out)
-    for q in queries:
-        _drain(q)
+    _drain(*queries)
     return spark.read.schema(READING_SCHEMA).parquet(f"{out}/clean")
 
 
@@ -73,56 +73,61 @@ def stream_kpis_complete(spark: SparkSession, folder: str) -> DataFrame:
     """The complete-mode debug snapshot after the whole archive."""
     cfg = archive_config(spark, folder, "debug", debug_sinks=True)
     out = f"{cfg.root}/debug"
-    for q in jobs.start_debug(spark, cfg, folder=out):
-        _drain(q)
+    _drain(*jobs.start_debug(spark, cfg, folder=out))
     return spark.read.schema(CURATED_SCHEMA).parquet(f"{out}/kpis")
 
 
-def _replay(window="30 seconds", watermark="30 seconds", trigger="10 seconds", **kw) -> StreamReplay:
-    from plantpulse.config import duration_seconds
-    return StreamReplay(duration_seconds(window), duration_seconds(watermark), duration_seconds(trigger), **kw)
-
-
-def _curated_backfill(spark: SparkSession, rows: DataFrame, name: str) -> DataFrame:
-    path = f"{fresh_dir(spark, name)}/curated"
-    replace_partitions(rows, path)
-    return read_curated(spark, path)
-
-
-def stream_curated_kpis(spark: SparkSession, folder: str, window="30 seconds", watermark="30 seconds",
-                        trigger="10 seconds") -> DataFrame:
-    """The curated table the append-mode KPI query writes, replayed from the archive and
-    written as Parquet partitioned by date and hour."""
-    rows = _replay(window, watermark, trigger).emitted_windows(read_messages(spark, folder, SOURCE))
-    return _curated_backfill(spark, rows, "curated")
+def stream_curated_kpis(spark: SparkSession, folder: str, **settings) -> DataFrame:
+    """The curated table that the append-mode KPI query writes. ``settings`` are fields of
+    ``PipelineConfig``, such as ``window``, ``watermark`` and ``trigger``."""
+    cfg = archive_config(spark, folder, "curated", **settings)
+    batches = write_batches(spark, read_messages(spark, folder, SOURCE), cfg)
+    _drain(jobs.start_curated(spark, cfg, available_now=True, batches=batches))
+    return read_curated(spark, cfg.curated)
 
 
 def stream_kpis_1min_watermark_2min(spark: SparkSession, folder: str) -> DataFrame:
-    return stream_curated_kpis(spark, folder, "1 minute", "2 minutes", "30 seconds")
+    """The curated table with 1-minute windows, which wait two minutes for late readings."""
+    return stream_curated_kpis(spark, folder, window="1 minute", watermark="2 minutes", trigger="30 seconds")
 
 
 def stream_late_data(spark: SparkSession, folder: str) -> DataFrame:
-    return _replay().late_readings(read_messages(spark, folder, SOURCE))
+    """Clean readings that came too late for the curated table."""
+    return replay.late_readings(read_messages(spark, folder, SOURCE), archive_config(spark, folder, "late"))
 
 
 def stream_restart(spark: SparkSession, folder: str, stop_after_batch: int = 100) -> DataFrame:
-    """The curated table after a stop following ``stop_after_batch`` and a restart from the
-    same checkpoints."""
-    rows = _replay(stop_after_batch=stop_after_batch).emitted_windows(read_messages(spark, folder, SOURCE))
-    return _curated_backfill(spark, rows, "restart")
+    """The curated table after a stop and a restart from the same checkpoints. The topic first holds
+    the records up to ``stop_after_batch``; the others arrive while the job is down."""
+    cfg = archive_config(spark, folder, "restart")
+    cfg = cfg.with_(source_archive=f"{cfg.root}/topic")
+    messages = read_messages(spark, folder, SOURCE)
+    batches = write_batches(spark, messages, cfg, stop_after_batch)
+    last = batches.where(F.col("batch") <= stop_after_batch).agg(F.max("interval")).first()[0]
+    before = F.coalesce(replay.trigger_interval(cfg) <= F.lit(last), F.lit(True))
+    for arrived in (before, ~before):
+        messages.where(arrived).write.mode("append").parquet(cfg.source_archive)
+        _drain(jobs.start_curated(spark, cfg, available_now=True, batches=batches),
+               jobs.start_dq(spark, cfg, available_now=True, batches=batches))
+    return read_curated(spark, cfg.curated)
+
+
+def _dq_outputs(spark: SparkSession, folder: str) -> str:
+    """Run the data-quality query over the archive; returns the root of what it wrote."""
+    cfg = archive_config(spark, folder, "dq")
+    batches = write_batches(spark, read_messages(spark, folder, SOURCE), cfg)
+    _drain(jobs.start_dq(spark, cfg, available_now=True, batches=batches))
+    return cfg.dq_root
 
 
 def stream_dq_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """Per-epoch DQ summaries, as the live job's ``foreachBatch`` writer records them one
-    folder per epoch (see ``streaming.dq.DQBatchWriter``)."""
-    return _replay().dq_epochs(read_messages(spark, folder, SOURCE))
+    """Data-quality summaries per epoch, read back from one JSON folder each."""
+    return dq.read_summary(spark, _dq_outputs(spark, folder))
 
 
 def stream_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    """Both per-epoch quarantine tables, written in the live job's layout and tagged with rule."""
-    replay = _replay()
-    root = f"{fresh_dir(spark, 'dq')}/dq"
-    dq.write_quarantine_epochs(replay.quarantined(read_messages(spark, folder, SOURCE)), root)
+    """Both quarantine tables, read back and tagged with their rule."""
+    root = _dq_outputs(spark, folder)
     parts = [dq.read_quarantine(spark, root, rule).select(F.lit(rule).alias("rule"), "epoch_id", *READING_COLUMNS)
              for rule in dq.RULES]
     return parts[0].unionByName(parts[1])
@@ -130,29 +135,29 @@ def stream_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 
 def kpi_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """The upserted KPI table: every window with an on-time reading, open ones included."""
-    rows = _replay().all_windows(read_messages(spark, folder, SOURCE))
-    path = f"{fresh_dir(spark, 'upsert')}/kpis"
-    merge_kpis(spark, rows, path)
-    return read_curated(spark, path)
-
-
-def telemetry_stream_job(spark: SparkSession, folder: str) -> DataFrame:
-    """The whole job backfilled from the archive: alerts published to the alert topic's archive,
-    the curated table, quarantines per epoch and the DQ summaries, all under one root. Returns
-    the curated table. The live job writes one summary folder per epoch; a backfill covers
-    thousands of epochs at once and writes their summaries as one table instead."""
-    cfg = archive_config(spark, folder, "job")
+    cfg = archive_config(spark, folder, "upsert")
+    batches = write_batches(spark, read_messages(spark, folder, SOURCE), cfg)
+    _drain(jobs.start_upsert(spark, cfg, available_now=True, batches=batches))
+    return read_curated(spark, f"{cfg.root}/kpis")
+
+
+def telemetry_stream_job(spark: SparkSession, folder: str, **settings) -> DataFrame:
+    """The whole job: alerts, the curated table, data-quality summaries and quarantines, all under one
+    root with a checkpoint each. Returns the curated table."""
+    cfg = archive_config(spark, folder, "job", **settings)
     messages = read_messages(spark, folder, SOURCE)
-    publish_batch(jobs.alert_messages(messages, cfg.thresholds)
-                  .select(F.col("key").cast("binary").alias("key"), F.col("value").cast("binary").alias("value")),
-                  jobs.alert_sink_of(cfg))
-    replay = StreamReplay(cfg.window_seconds, cfg.watermark_seconds, cfg.trigger_seconds, cfg.thresholds)
-    dq.write_summary_table(replay.dq_epochs(messages), cfg.dq_root)
-    dq.write_quarantine_epochs(replay.quarantined(messages), cfg.dq_root)
-    replace_partitions(replay.emitted_windows(messages), cfg.curated)
+    if cfg.starting_offsets == "latest":
+        messages = messages.where(F.col("timestamp") >= F.timestamp_micros(F.lit(jobs.first_start(spark, cfg))))
+    jobs.run_pipeline(spark, cfg, available_now=True, batches=write_batches(spark, messages, cfg))
     return read_curated(spark, cfg.curated)
 
 
+def stream_job_from_latest(spark: SparkSession, folder: str, start: str = "2026-03-03T00:00:00Z") -> DataFrame:
+    """The whole job deployed at ``start`` on a topic in use: it handles only records that arrive from
+    then on. Returns the curated table."""
+    return telemetry_stream_job(spark, folder, starting_offsets="latest", started_at=start)
+
+
 def curated_backfill(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
     """Rebuild curated partitions from the archive in one batch run: 30-second KPIs over all
     clean readings, nothing dropped as late, replacing only the partitions produced."""
@@ -176,5 +181,5 @@ def tail_topic(spark: SparkSession, folder: str, num_rows: int = 5) -> DataFrame
     """Tail the archived topic on the console, ``num_rows`` decoded records per micro-batch,
     until it is drained; returns the decoded records the tail went through."""
     cfg = archive_config(spark, folder, "tail")
-    _drain(jobs.tail(spark, jobs.source_of(cfg), num_rows, available_now=True))
+    _drain(jobs.tail(spark, cfg, num_rows, available_now=True))
     return codec.decode_envelope(read_messages(spark, folder, SOURCE))

@@ -60,12 +60,11 @@ def streamable_path(spark: SparkSession, path: str) -> str:
 
 
 def read_topic_stream(spark: SparkSession, src: TopicSource) -> DataFrame:
-    """The topic as a streaming DataFrame of records."""
+    """The topic as a streaming DataFrame of records. An archive is read from its beginning."""
     if src.brokers:
         return spark.readStream.format("kafka").options(**src.kafka_options(streaming=True)).load()
     if not src.archive:
         raise ValueError("a topic source needs brokers or an archive")
-    # An archive has no live end to start from, so it is always read from its beginning.
     reader = spark.readStream.schema(MESSAGE_SCHEMA)
     if src.max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(src.max_files_per_trigger))

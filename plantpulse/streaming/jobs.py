@@ -8,17 +8,24 @@
 
 Each query reads and parses the topic itself, so each fails and recovers on its own, from its
 own checkpoint folder.
+
+Over an archive of the topic, the queries take ``batches`` from ``streaming.replay``. They then leave
+out what the live job would have dropped as late, and write data quality per epoch of the live job.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import time
+
+from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from plantpulse.config import PipelineConfig, Thresholds
 from plantpulse.operators import alerts, codec, kpis, quality
 from plantpulse.sources.topic import TopicSink, TopicSource, publish_stream, read_topic_stream
-from plantpulse.streaming.dq import DQBatchWriter
+from plantpulse.streaming.dq import DQBackfillWriter, DQBatchWriter
+from plantpulse.streaming.replay import is_late, with_batch
+from plantpulse.streaming.upsert import UpsertBatchWriter, table_exists
 
 
 def source_of(cfg: PipelineConfig) -> TopicSource:
@@ -28,6 +35,25 @@ def source_of(cfg: PipelineConfig) -> TopicSource:
         max_records_per_trigger=cfg.max_offsets_per_trigger, max_files_per_trigger=cfg.max_files_per_trigger)
 
 
+def first_start(spark: SparkSession, cfg: PipelineConfig) -> int:
+    """When the job first started, in microseconds; kept with the checkpoints, so that a restart goes on
+    where the job stopped and doesn't skip what arrived in between."""
+    path = f"{cfg.checkpoints}/started_at"
+    if not table_exists(spark, f"{path}/_SUCCESS"):
+        start = F.lit(cfg.started_at).cast("timestamp") if cfg.started_at else F.current_timestamp()
+        spark.range(1).select(F.unix_micros(start).alias("micros")).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path).first().micros
+
+
+def source_records(spark: SparkSession, cfg: PipelineConfig) -> DataFrame:
+    """The source topic as a stream. Kafka itself knows its latest offsets; of an archive, ``latest``
+    takes the records that reached the topic after the job first started."""
+    records = read_topic_stream(spark, source_of(cfg))
+    if cfg.brokers or cfg.starting_offsets != "latest":
+        return records
+    return records.where(F.col("timestamp") >= F.timestamp_micros(F.lit(first_start(spark, cfg))))
+
+
 def alert_sink_of(cfg: PipelineConfig) -> TopicSink:
     return TopicSink(topic=cfg.alert_topic, brokers=cfg.brokers,
                      archive=None if cfg.brokers else f"{cfg.root}/topics/{cfg.alert_topic}")
@@ -41,30 +67,51 @@ def alert_messages(records: DataFrame, th: Thresholds) -> DataFrame:
     return codec.encode_alerts(alerts.anomalies(clean_stream(records, th), th))
 
 
-def kpi_stream(records: DataFrame, cfg: PipelineConfig) -> DataFrame:
-    return kpis.device_kpis(clean_stream(records, cfg.thresholds), cfg.window_seconds, cfg.watermark_seconds)
+def kpi_stream(records: DataFrame, cfg: PipelineConfig, batches: DataFrame | None = None) -> DataFrame:
+    clean = quality.clean(codec.readings(records, keep=("timestamp",)), cfg.thresholds)
+    if batches is not None:
+        clean = with_batch(clean, batches, cfg).where(~is_late(cfg))
+    return kpis.device_kpis(clean, cfg.window_seconds, cfg.watermark_seconds)
 
 
 def start_alerts(spark: SparkSession, cfg: PipelineConfig, available_now: bool = False) -> StreamingQuery:
-    records = read_topic_stream(spark, source_of(cfg))
+    records = source_records(spark, cfg)
     writer = publish_stream(alert_messages(records, cfg.thresholds), alert_sink_of(cfg), f"{cfg.checkpoints}/alerts")
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.queryName("alerts").start()
 
 
-def start_curated(spark: SparkSession, cfg: PipelineConfig, available_now: bool = False) -> StreamingQuery:
-    records = read_topic_stream(spark, source_of(cfg))
-    writer = (kpi_stream(records, cfg).writeStream.format("parquet")
+def start_curated(spark: SparkSession, cfg: PipelineConfig, available_now: bool = False,
+                  batches: DataFrame | None = None) -> StreamingQuery:
+    records = source_records(spark, cfg)
+    writer = (kpi_stream(records, cfg, batches).writeStream.format("parquet")
               .option("path", cfg.curated).option("checkpointLocation", f"{cfg.checkpoints}/curated")
               .partitionBy("date", "hour").outputMode("append"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=cfg.trigger)
     return writer.queryName("curated").start()
 
 
-def start_dq(spark: SparkSession, cfg: PipelineConfig, available_now: bool = False) -> StreamingQuery:
-    records = read_topic_stream(spark, source_of(cfg))
-    writer = (codec.readings(records).writeStream.foreachBatch(DQBatchWriter(cfg.dq_root, cfg.thresholds))
-              .option("checkpointLocation", f"{cfg.checkpoints}/dq/summary"))
+def start_upsert(spark: SparkSession, cfg: PipelineConfig, available_now: bool = False,
+                 batches: DataFrame | None = None) -> StreamingQuery:
+    """Keep ``<root>/kpis`` current: windows that changed in a micro-batch, open ones included, replace
+    their earlier versions."""
+    writer = (kpi_stream(source_records(spark, cfg), cfg, batches).writeStream.outputMode("update")
+              .foreachBatch(UpsertBatchWriter(f"{cfg.root}/kpis"))
+              .option("checkpointLocation", f"{cfg.checkpoints}/upsert"))
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=cfg.trigger)
+    return writer.queryName("upsert").start()
+
+
+def start_dq(spark: SparkSession, cfg: PipelineConfig, available_now: bool = False,
+             batches: DataFrame | None = None) -> StreamingQuery:
+    if batches is None:
+        write = DQBatchWriter(cfg.dq_root, cfg.thresholds)
+    elif cfg.max_files_per_trigger:
+        raise ValueError("a cap on files could split an epoch of the archive between micro-batches")
+    else:
+        write = DQBackfillWriter(cfg, batches)
+    readings = codec.readings(source_records(spark, cfg), keep=() if batches is None else ("timestamp",))
+    writer = readings.writeStream.foreachBatch(write).option("checkpointLocation", f"{cfg.checkpoints}/dq/summary")
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.queryName("dq").start()
 
@@ -77,8 +124,8 @@ def start_debug(spark: SparkSession, cfg: PipelineConfig, folder: str | None = N
     appended under ``folder/clean`` and the latest snapshot rewritten under ``folder/kpis``."""
     if not cfg.debug_sinks:
         return []
-    clean = clean_stream(read_topic_stream(spark, source_of(cfg)), cfg.thresholds)
-    snapshot = kpis.device_kpis(clean_stream(read_topic_stream(spark, source_of(cfg)), cfg.thresholds),
+    clean = clean_stream(source_records(spark, cfg), cfg.thresholds)
+    snapshot = kpis.device_kpis(clean_stream(source_records(spark, cfg), cfg.thresholds),
                                 cfg.window_seconds)
     clean_w = clean.writeStream.outputMode("append").queryName("debug_clean")
     kpi_w = snapshot.writeStream.outputMode("complete").queryName("debug_kpis")
@@ -100,18 +147,21 @@ def show_rows(n: int):
     return write
 
 
-def start_pipeline(spark: SparkSession, cfg: PipelineConfig, available_now: bool = False) -> list[StreamingQuery]:
+def start_pipeline(spark: SparkSession, cfg: PipelineConfig, available_now: bool = False,
+                   batches: DataFrame | None = None) -> list[StreamingQuery]:
     """Start every query of the job; debug queries only when switched on."""
-    queries = [start_alerts(spark, cfg, available_now), start_curated(spark, cfg, available_now),
-               start_dq(spark, cfg, available_now)]
+    queries = [start_alerts(spark, cfg, available_now), start_curated(spark, cfg, available_now, batches),
+               start_dq(spark, cfg, available_now, batches)]
     return queries + ([] if available_now else start_debug(spark, cfg))
 
 
-def run_pipeline(spark: SparkSession, cfg: PipelineConfig) -> None:
-    """Run the job until any query ends; then stop the others and raise the failure, if any."""
-    queries = start_pipeline(spark, cfg)
+def await_queries(queries: list[StreamingQuery], all_of_them: bool) -> None:
+    """Wait until one query ends, or all of them, or one fails. Then stop the others, and raise the
+    failure, if any."""
+    go_on = any if all_of_them else all
     try:
-        spark.streams.awaitAnyTermination()
+        while go_on(q.isActive for q in queries) and not any(q.exception() for q in queries):
+            time.sleep(0.2)
     finally:
         for q in queries:
             if q.isActive:
@@ -121,9 +171,14 @@ def run_pipeline(spark: SparkSession, cfg: PipelineConfig) -> None:
             raise RuntimeError(f"streaming query {q.name} failed") from q.exception()
 
 
-def tail(spark: SparkSession, src: TopicSource, num_rows: int = 5, available_now: bool = False) -> StreamingQuery:
+def run_pipeline(spark: SparkSession, cfg: PipelineConfig, available_now: bool = False,
+                 batches: DataFrame | None = None) -> None:
+    """Run the job until any query ends or, with ``available_now``, until all have read what is there."""
+    await_queries(start_pipeline(spark, cfg, available_now, batches), available_now)
+
+
+def tail(spark: SparkSession, cfg: PipelineConfig, num_rows: int = 5, available_now: bool = False) -> StreamingQuery:
     """Print each new micro-batch's decoded key and value, ``num_rows`` rows per batch."""
-    records = read_topic_stream(spark, src)
+    records = source_records(spark, cfg)
     writer = codec.decode_envelope(records).writeStream.foreachBatch(show_rows(num_rows)).queryName("tail")
     return (writer.trigger(availableNow=True) if available_now else writer).start()
-

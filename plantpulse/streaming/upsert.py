@@ -22,7 +22,7 @@ from plantpulse.sources.curated import replace_partitions
 KEY = ("device_id", "window_start")
 
 
-def _table_exists(spark: SparkSession, path: str) -> bool:
+def table_exists(spark: SparkSession, path: str) -> bool:
     hpath = spark._jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(hpath)
 
@@ -31,7 +31,7 @@ def merge_kpis(spark: SparkSession, changes: DataFrame, path: str) -> None:
     """Upsert KPI rows into the table at ``path`` by (device_id, window_start), NULL device a
     key of its own."""
     changes = changes.select(*KPI_COLUMNS)
-    if _table_exists(spark, path):
+    if table_exists(spark, path):
         touched = changes.select("date", "hour").distinct()
         current = spark.read.schema(CURATED_SCHEMA).parquet(path).join(touched, ["date", "hour"], "left_semi")
         cond = [current[k].eqNullSafe(changes[k]) for k in KEY]
@@ -50,4 +50,8 @@ class UpsertBatchWriter:
         self.path = path
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
-        merge_kpis(batch.sparkSession, batch, self.path)
+        changes = batch.persist()
+        try:
+            merge_kpis(batch.sparkSession, changes, self.path)
+        finally:
+            changes.unpersist()

@@ -1,8 +1,7 @@
-"""Live Structured Streaming queries against the batch replay of their rules.
+"""The streaming queries, run live and over an archive.
 
-Records are staged one file per micro-batch (read with maxFilesPerTrigger=1), and each batch's
-records carry broker times inside their own 10-second interval, so the live batches and the
-replay's batches are the same.
+Live, records come one file per micro-batch (maxFilesPerTrigger=1). Each batch's records carry broker
+times inside their own 10-second interval, so an archive of them all must give the same result.
 """
 
 import datetime as dt
@@ -10,12 +9,14 @@ import json
 import os
 import time
 
+import pytest
 from pyspark.sql import functions as F
 
 from plantpulse.config import PipelineConfig
 from plantpulse.schemas import MESSAGE_SCHEMA
-from plantpulse.streaming import dq, jobs
-from plantpulse.streaming.replay import StreamReplay
+from plantpulse.__main__ import main
+from plantpulse.operators import codec, quality
+from plantpulse.streaming import dq, jobs, replay
 from plantpulse.sources.curated import read_curated
 from plantpulse.sources.tables import read_messages
 from plantpulse.streaming.upsert import merge_kpis
@@ -56,6 +57,16 @@ def _cfg(scratch, archive):
                           max_files_per_trigger=1, starting_offsets="earliest")
 
 
+def _archived(spark, scratch, rows):
+    """Settings, records and micro-batches of an archive that holds all records at once."""
+    archive = f"{scratch}/whole"
+    spark.createDataFrame([r for _, r in rows], MESSAGE_SCHEMA).write.parquet(archive)
+    cfg = PipelineConfig(brokers=None, root=f"{scratch}/archived", source_archive=archive,
+                         starting_offsets="earliest")
+    messages = spark.read.schema(MESSAGE_SCHEMA).parquet(archive)
+    return cfg, messages, replay.plan_batches(messages, cfg)
+
+
 def test_append_and_complete_follow_the_watermark(spark, scratch):
     rows = _records(SCHEDULE)
     archive = _stage(spark, rows, f"{scratch}/archive", range(len(SCHEDULE)))
@@ -68,10 +79,10 @@ def test_append_and_complete_follow_the_watermark(spark, scratch):
     snapshot = _counts(spark.read.parquet(f"{scratch}/debug/kpis"))
     assert snapshot == {0: 4, 90: 1, 120: 1, 150: 1, 180: 1, 240: 1}
 
-    messages = spark.createDataFrame([r for _, r in rows], MESSAGE_SCHEMA)
-    replay = StreamReplay()
-    assert _counts(replay.emitted_windows(messages)) == live
-    late = replay.late_readings(messages).collect()
+    archived, messages, batches = _archived(spark, scratch, rows)
+    jobs.start_curated(spark, archived, available_now=True, batches=batches).awaitTermination()
+    assert _counts(read_curated(spark, archived.curated)) == live
+    late = replay.late_readings(messages, archived).collect()
     assert [(r.batch, int(r.event_ts.replace(tzinfo=dt.timezone.utc).timestamp())) for r in late] == [(2, 15)]
 
 
@@ -84,8 +95,10 @@ def test_restart_from_checkpoints(spark, scratch):
     _stage(spark, rows, archive, [2, 3])
     jobs.start_curated(spark, cfg, available_now=True).awaitTermination()
     live = _counts(read_curated(spark, cfg.curated))
-    messages = spark.createDataFrame([r for _, r in rows], MESSAGE_SCHEMA)
-    assert _counts(StreamReplay(stop_after_batch=1).emitted_windows(messages)) == live
+    archived, messages, _ = _archived(spark, scratch, rows)
+    batches = replay.plan_batches(messages, archived, stop_after_batch=1)
+    jobs.start_curated(spark, archived, available_now=True, batches=batches).awaitTermination()
+    assert _counts(read_curated(spark, archived.curated)) == live
     assert sum(1 for _ in read_curated(spark, cfg.curated).collect()) == len(live)
 
 
@@ -95,10 +108,10 @@ def test_dq_epochs_match_replay_and_replays_overwrite(spark, scratch):
     cfg = _cfg(scratch, archive)
     jobs.start_dq(spark, cfg, available_now=True).awaitTermination()
     live = sorted(tuple(r) for r in dq.read_summary(spark, cfg.dq_root).collect())
-    messages = spark.createDataFrame([r for _, r in rows], MESSAGE_SCHEMA)
-    assert live == sorted(tuple(r) for r in StreamReplay().dq_epochs(messages).collect())
+    archived, messages, batches = _archived(spark, scratch, rows)
+    jobs.start_dq(spark, archived, available_now=True, batches=batches).awaitTermination()
+    assert live == sorted(tuple(r) for r in dq.read_summary(spark, archived.dq_root).collect())
     writer = dq.DQBatchWriter(cfg.dq_root)
-    from plantpulse.operators import codec
     writer(codec.readings(messages.where("offset < 3")), 0)
     again = sorted(tuple(r) for r in dq.read_summary(spark, cfg.dq_root).collect())
     assert again == live
@@ -128,14 +141,56 @@ def test_upsert_is_idempotent(spark, scratch):
     assert got == sorted(map(repr, rows.collect()))
 
 
-def test_replay_laws(spark):
+def test_late_readings_and_windows_add_up(spark):
     from tests.conftest import folder
-    messages = read_messages(spark, folder("sf0.001"))
-    replay = StreamReplay()
-    from plantpulse.operators import codec, quality
-    n_clean = quality.clean(codec.readings(messages)).count()
-    on_time = replay.all_windows(messages).agg(F.sum("n_events")).first()[0] or 0
-    assert on_time + replay.late_readings(messages).count() == n_clean
-    summary = replay.dq_epochs(messages).agg(F.sum("rows"), F.sum("out_of_range_temp"), F.sum("missing_key")).first()
-    total = quality.dq_summary(codec.readings(messages)).first()
-    assert tuple(summary) == tuple(total)
+    from plantpulse.plans import streams
+    data = folder("sf0.001")
+    readings = codec.readings(read_messages(spark, data))
+    on_time = streams.kpi_upsert(spark, data).agg(F.sum("n_events")).first()[0]
+    assert on_time + streams.stream_late_data(spark, data).count() == quality.clean(readings).count()
+
+
+def test_upsert_merges_every_batch(spark, scratch):
+    archive = _stage(spark, _records(SCHEDULE), f"{scratch}/archive", range(len(SCHEDULE)))
+    cfg = _cfg(scratch, archive)
+    jobs.start_upsert(spark, cfg, available_now=True).awaitTermination()
+    assert _counts(read_curated(spark, f"{cfg.root}/kpis")) == {0: 3, 90: 1, 120: 1, 150: 1, 180: 1, 240: 1}
+
+
+def test_command_from_latest_handles_new_records_only(spark, scratch, monkeypatch):
+    archive = f"{scratch}/archive"
+    rows = _records(SCHEDULE)
+    _stage(spark, rows, archive, [0, 1])
+    cfg = PipelineConfig(brokers=None, root=f"{scratch}/out", started_at="1970-01-02T00:00:05Z")
+    jobs.first_start(spark, cfg)
+    for name, value in {"S3_BUCKET_ROOT": cfg.root, "SOURCE_ARCHIVE": f"{archive}/*"}.items():
+        monkeypatch.setenv(name, value)
+    main(["job", "--available-now"])
+    assert dq.read_summary(spark, cfg.dq_root).agg(F.sum("rows")).first()[0] == 2
+    # What arrives while the job is down isn't skipped by a restart from "latest".
+    _stage(spark, rows, archive, [2, 3])
+    main(["job", "--available-now"])
+    assert dq.read_summary(spark, cfg.dq_root).agg(F.sum("rows")).first()[0] == 6
+    assert {f"{cfg.checkpoints}/{q}" for q in ("alerts", "curated", "dq")} <= {
+        f.path for f in os.scandir(cfg.checkpoints)}
+
+
+def test_a_failing_query_stops_the_others(spark, scratch):
+    archive = _stage(spark, _records(SCHEDULE), f"{scratch}/archive", range(len(SCHEDULE)))
+    cfg = _cfg(scratch, archive)
+    with open(f"{scratch}/file", "w"):
+        pass
+
+    class Broken(PipelineConfig):
+        dq_root = f"{scratch}/file"  # a file where folders should go
+
+    with pytest.raises(RuntimeError, match="dq"):
+        jobs.run_pipeline(spark, Broken(**vars(cfg)))
+    assert not spark.streams.active
+
+
+def test_tail_prints_the_first_rows_of_each_batch(spark, scratch, capsys):
+    archive = _stage(spark, _records(SCHEDULE), f"{scratch}/archive", range(2))
+    jobs.tail(spark, _cfg(scratch, archive), num_rows=1, available_now=True).awaitTermination()
+    printed = capsys.readouterr().out
+    assert "Batch 0" in printed and "Batch 1" in printed and printed.count("MTR-00001") == 2
