@@ -21,16 +21,23 @@ from pyspark.sql import functions as F
 
 from plantpulse.llm.batches import text_slices
 
-TOKENS = re.compile(
-    r"<!--.*?(?:-->|$)|<[!?][^>]*>"
-    r"|<(script|style|noscript|template|svg|iframe|textarea|select|object)\b.*?(?:</\1\s*>|$)"
-    r"|<(/?)([a-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*|[^>]*)>",
-    re.DOTALL | re.IGNORECASE)
 # Elements that end the paragraph before them.
 BLOCKS = frozenset(
     "address article aside blockquote body center dd details dialog div dl dt fieldset figcaption "
     "figure footer form h1 h2 h3 h4 h5 h6 head header hr html legend li main menu nav ol p pre "
     "section summary table tbody tfoot thead title tr ul".split())
+ATTRIBUTES = r"(?:[^>\"']|\"[^\"]*\"|'[^']*')*"
+EMBEDDED = "(?:svg|object|select)"
+# Embedded elements may close themselves. One without an end tag ends where the next block starts or
+# the one around it ends; an end tag that follows another element of the kind belongs to that one.
+TOKENS = re.compile(
+    r"<!--.*?(?:-->|$)|<[!?][^>]*>"
+    rf"|<{EMBEDDED}\b{ATTRIBUTES}/>"
+    rf"|<(?P<closed>{EMBEDDED})\b(?:(?!<(?P=closed)\b).)+?</(?P=closed)\s*>"
+    rf"|<(?P<open>{EMBEDDED})\b{ATTRIBUTES}>.*?(?:</(?P=open)\s*>|(?=</?(?:{'|'.join(BLOCKS)})\b)|$)"
+    r"|<(?P<raw>script|style|noscript|template|iframe|textarea)\b.*?(?:</(?P=raw)\s*>|$)"
+    rf"|<(?P<end>/?)(?P<name>[a-z][^\s/>]*)(?P<attributes>{ATTRIBUTES}|[^>]*)>",
+    re.DOTALL | re.IGNORECASE)
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 SPACES = frozenset("br td th option img".split())
 # A new one of these closes an open one of the same kind.
@@ -85,21 +92,21 @@ def blocks(page: str) -> Iterator[tuple[str, str]]:
         if not (stack and stack[-1][1]):
             pieces.append(page[at:token.start()])
         at = token.end()
-        name = (token[3] or "").lower()
+        name = (token["name"] or "").lower()
         if name in SPACES:
             pieces.append(" ")
         if name not in BLOCKS:
-            if token[2]:
+            if token["end"]:
                 if stack and stack[-1][0] == name:
                     stack.pop()
             elif name and name not in VOID:
                 # Of inline elements, only those apart from the article are followed to their end.
                 around = stack[-1] if stack else ("", False)
-                if name == around[0] if around[1] else is_apart(name, token[4], False):
+                if name == around[0] if around[1] else is_apart(name, token["attributes"], False):
                     stack.append((name, True))
             continue
         yield from flush()
-        if token[2]:
+        if token["end"]:
             if any(open_name == name for open_name, _ in stack):
                 while stack.pop()[0] != name:
                     pass
@@ -107,7 +114,7 @@ def blocks(page: str) -> Iterator[tuple[str, str]]:
             if name in CLOSES:
                 close(CLOSES[name])
             inside = any(n in ("article", "main") for n, _ in stack)
-            apart = bool(stack and stack[-1][1]) or is_apart(name, token[4], inside)
+            apart = bool(stack and stack[-1][1]) or is_apart(name, token["attributes"], inside)
             stack.append((name, apart))
     if not (stack and stack[-1][1]):
         pieces.append(page[at:])

@@ -16,7 +16,7 @@ from plantpulse.llm.bpe import decode_documents, encode_documents
 from plantpulse.llm.components import connected_components
 from plantpulse.llm.exact_dedup import CuckooIndex, find_copies
 from plantpulse.llm.fingerprints import add_fingerprints, find_similar, likeness
-from plantpulse.llm.html_text import extract_main_text, infer_wrappers
+from plantpulse.llm.html_text import blocks, extract_main_text, infer_wrappers
 from plantpulse.llm.language import identify_languages, learn_languages
 from plantpulse.llm.mixing import mix_sources
 from plantpulse.llm.near_dedup import group_near_duplicates, links_in_block
@@ -193,6 +193,16 @@ def test_page_text_leaves_out_what_surrounds_the_article(spark):
     assert wrapper.region == "html/body/article" and "html/body/article/p+" in wrapper.wrapper
 
 
+@pytest.mark.parametrize("embedded", [
+    '<svg class="a>b" />', "<svg><path/>", "<object data='x'>", "<object data='x'/>",
+    "<select><option>One", "<select><option>One</select>", "<svg><title>One</title></svg>",
+    "<object><p>One</p></object>"])
+def test_text_after_embedded_elements_stays(embedded):
+    page = f"<article><p>before {embedded}</p><p>after</p><svg><g/></svg><p>last</p></article>"
+    assert [text for _, text in blocks(page)] == ["before", "after", "last"]
+    assert [text for _, text in blocks(f"<div>{embedded}<p>after</p></div>last")] == ["after", "last"]
+
+
 def test_toxic_texts_are_found_among_held_out_ones(spark):
     data = []
     for i in range(400):
