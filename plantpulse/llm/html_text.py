@@ -1,9 +1,9 @@
 """Main text of web pages, by wrappers that are inferred from the pages of each host.
 
-A wrapper is a union-free regular expression over the elements of a host's pages. Aligning pages
-element by element turns each mismatch into a part that is optional or repeated, and text that
-differs into a slot. Text that is the same on all pages belongs to the template. The wrapper also
-tells in which element the article lies, so that text around it is left out.
+A wrapper describes what the pages of a host have in common. Their text blocks are aligned in order:
+text that (nearly) all pages have at the same point belongs to the template, and what differs
+between two such points is a slot. The wrapper also tells in which element the article lies, so that
+text around it is left out, and which elements are optional or repeated.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from __future__ import annotations
 import html
 import re
 from collections.abc import Iterator
+from difflib import SequenceMatcher
 
 import numpy as np
 import pandas as pd
@@ -19,6 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plantpulse.config import work_root
 from plantpulse.llm.batches import text_slices
 
 # Elements that end the paragraph before them.
@@ -53,7 +55,11 @@ APART_WORDS = frozenset(
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.IGNORECASE)
 HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none", re.IGNORECASE)
 WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# Text of the template is on so many different pages, and on this share of those that could have it.
 SAME_PAGES = 5
+SAME_SHARE = 0.9
+# The pages of a large host are dealt out by this many values.
+DEALT = 64
 
 
 def is_apart(name: str, attributes: str, inside_article: bool) -> bool:
@@ -125,27 +131,50 @@ def host_of(url: str | None) -> str:
     return (url or "").partition("//")[2].partition("/")[0].lower()
 
 
-def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each host and path of this task's pages: how many pages have it, on how many it is
-    repeated, and the least and greatest hash of its text."""
-    seen: dict[tuple[str, str], list[int]] = {}
+def mark_of(path: str, text: str) -> int:
+    return xxhash.xxh64_intdigest(f"{path}\n{text}") >> 1
+
+
+def article_of(path: str) -> str:
+    """The article element on a path, or nothing."""
+    names = path.split("/")
+    for name in ("article", "main"):
+        if name in names:
+            return "/".join(names[:names.index(name) + 1])
+    return ""
+
+
+def outline(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each page its host, the marks of its blocks in order, a ``key`` that equal pages share, and
+    ``parts`` to be counted: each path, each text (with its mark), and with a slash at the end of
+    ``path`` the page as a whole and its article elements."""
     for rows in text_slices(batches, "html"):
+        hosts, keys, marks, ends, parts, part_ends = [], [], [], [0], [], [0]
         for url, page in zip(rows.column("url").to_pylist(), rows.column("html").to_pylist()):
-            host, texts = host_of(url), {}
+            texts: dict[tuple[str, int], int] = {}
+            wholes = {("/", -1): [0, 0]}
+            start = len(marks)
             for path, text in blocks(page):
-                texts.setdefault(path, []).append(text)
-            texts.setdefault("", []).append(str(len(texts)))  # counts the host's pages
-            for path, parts in texts.items():
-                mark = xxhash.xxh64_intdigest("\n".join(parts)) >> 1
-                stats = seen.setdefault((host, path), [0, 0, mark, mark])
-                stats[0] += 1
-                stats[1] += len(parts) > 1
-                stats[2], stats[3] = min(stats[2], mark), max(stats[3], mark)
-    keys, stats = list(seen), np.array(list(seen.values()), np.int64).reshape(-1, 4)
-    yield pa.RecordBatch.from_pydict({
-        "host": pa.array([k[0] for k in keys], pa.string()),
-        "path": pa.array([k[1] for k in keys], pa.string()),
-        "pages": stats[:, 0], "repeated": stats[:, 1], "low": stats[:, 2], "high": stats[:, 3]})
+                marks.append(mark_of(path, text))
+                texts[path, marks[-1]] = len(text)
+                article = article_of(path)
+                for whole in (path, "/", *([article + "/"] if article else [])):
+                    sums = wholes.setdefault((whole, -1), [0, 0])
+                    sums[0] += 1
+                    sums[1] += len(text)
+            parts += [(*part, 0, chars) for part, chars in texts.items()]
+            parts += [(*part, int(n > 1), chars) for part, (n, chars) in wholes.items()]
+            hosts.append(host_of(url))
+            keys.append(xxhash.xxh64_intdigest(np.array(marks[start:], np.int64).tobytes()) >> 1)
+            ends.append(len(marks))
+            part_ends.append(len(parts))
+        columns = list(zip(*parts)) or [()] * 4
+        kinds = [pa.string(), pa.int64(), pa.int64(), pa.int64()]
+        yield pa.RecordBatch.from_pydict({
+            "host": pa.array(hosts, pa.string()), "key": pa.array(keys, pa.int64()),
+            "marks": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(marks, pa.int64())),
+            "parts": pa.ListArray.from_arrays(pa.array(part_ends, pa.int32()), pa.StructArray.from_arrays(
+                [pa.array(c, k) for c, k in zip(columns, kinds)], ["path", "mark", "repeated", "chars"]))})
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
@@ -153,57 +182,100 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
 
     Returns ``host``; ``wrapper``, the paths that hold text, marked ``?`` where some pages lack
     them, ``+`` where they are repeated and ``*`` for both; ``region``, the element in which the
-    article lies; and ``fixed``, the paths whose text is the same on all pages of the host. All pages
-    count. They are summed up in each task first, so the shuffle gets a row per path and task.
+    article lies; and ``fixed``, the marks of the template's texts in their order. All pages count,
+    equal ones once. Both the counts and the sequences of fixed texts are summed up in each task
+    first, so that a host's last step gets only what differs.
     """
-    paths = (pages.select("url", F.coalesce("html", F.lit("")).alias("html"))
-             .mapInArrow(describe, "host string, path string, pages long, repeated long, low long, "
-                         "high long")
-             .groupBy("host", "path").agg(F.sum("pages").alias("pages"),
-                                          F.sum("repeated").alias("repeated"),
-                                          F.min("low").alias("low"), F.max("high").alias("high")))
-    return paths.groupBy("host").applyInPandas(
-        join_paths, "host string, wrapper string, region string, fixed array<string>")
-
-
-def join_paths(rows: pd.DataFrame) -> pd.DataFrame:
-    """The wrapper of one host from a row for each of its paths."""
-    total = int(rows.loc[rows["path"] == "", "pages"].sum())
-    rows = rows[rows["path"] != ""].sort_values("path")
+    work_root(pages.sparkSession)
+    outlines = (pages.select("url", F.coalesce("html", F.lit("")).alias("html"))
+                .mapInArrow(outline, "host string, key long, marks array<long>, parts array<struct<"
+                            "path: string, mark: long, repeated: long, chars: long>>")
+                .dropDuplicates(["host", "key"]).checkpoint())
+    parts = (outlines.select("host", F.explode("parts").alias("part")).select("host", "part.*")
+             .groupBy("host", "path", "mark")
+             .agg(F.count("*").alias("pages"), F.sum("repeated").alias("repeated"),
+                  F.sum("chars").alias("chars"))
+             .where((F.col("mark") < 0) | (F.col("pages") >= SAME_PAGES)))
+    wrappers = parts.groupBy("host").applyInPandas(
+        join_parts, "host string, wrapper string, region string, same array<long>").checkpoint()
+
+    every = F.explode(F.sequence(F.lit(0), F.lit(DEALT - 1))).alias("dealt")
+    same = wrappers.where(F.size("same") > 0).select("host", "same", every)
+    sequences = (outlines.select("host", "marks", F.pmod("key", F.lit(DEALT)).cast("int").alias("dealt"))
+                 .join(same, ["host", "dealt"])
+                 .select("host", F.filter("marks", lambda m: F.array_contains("same", m)).alias("marks"))
+                 .groupBy("host", "marks").agg(F.count("*").alias("pages")))
+    fixed = sequences.groupBy("host").applyInPandas(join_sequences, "host string, fixed array<long>")
+    return wrappers.drop("same").join(fixed, "host", "left")
+
+
+def join_parts(rows: pd.DataFrame) -> pd.DataFrame:
+    """The wrapper of one host from the counts of its parts, with fixed texts in no order."""
+    is_text, is_element = rows["mark"] >= 0, rows["path"].str.endswith("/")
+    wholes = rows[~is_text].set_index("path")
+    total = wholes.at["/", "pages"]
     marks = {(False, False): "", (True, False): "?", (False, True): "+", (True, True): "*"}
-    parts = [path + marks[pages < total, repeated > 0]
-             for path, pages, repeated in zip(rows["path"], rows["pages"], rows["repeated"])]
+    paths = rows[~is_text & ~is_element].sort_values("path")
+    names = [path + marks[pages < total, repeated > 0]
+             for path, pages, repeated in zip(paths["path"], paths["pages"], paths["repeated"])]
     # The article element that most pages have text in, if there is one.
-    regions: dict[str, int] = {}
-    for path, pages in zip(rows["path"], rows["pages"]):
-        names = path.split("/")
-        for name in ("article", "main"):
-            if name in names:
-                region = "/".join(names[:names.index(name) + 1])
-                regions[region] = max(regions.get(region, 0), pages)
-                break
-    region = max(regions, key=lambda r: (regions[r], r)) if regions else ""
-    same = (rows["low"] == rows["high"]) & (rows["pages"] >= SAME_PAGES)
-    # Where nothing differs, the pages are copies of each other and not a template.
-    fixed = rows.loc[same, "path"].tolist() if not same.all() else []
-    return pd.DataFrame({"host": [rows["host"].iloc[0] if len(rows) else ""],
-                         "wrapper": [" ".join(parts)], "region": [region], "fixed": [fixed]})
-
-
-def main_text(page: str, region: str, fixed: set[str]) -> str:
-    """The blocks of a page in the region of its wrapper. A page that has none there keeps all but
-    the template's own."""
+    articles = rows[is_element & (rows["path"] != "/")]
+    region = max(zip(articles["pages"], articles["path"]), default=(0, ""))[1]
+
+    # Texts by the element whose pages could have them: the article, or their own path outside it.
+    found: dict[str, list[tuple[int, int]]] = {}
+    texts = rows[is_text]
+    for path, mark, pages, chars in zip(texts["path"], texts["mark"], texts["pages"], texts["chars"]):
+        whole = region if region and (path + "/").startswith(region) else path
+        if pages >= SAME_SHARE * wholes.at[whole, "pages"]:
+            found.setdefault(whole, []).append((mark, chars))
+    same = []
+    for whole, group in found.items():
+        share = sum(chars for _, chars in group) / wholes.at[whole, "chars"]
+        # Pages that have most of an article in common are copies of each other and not a template.
+        # Outside it, an element may hold nothing but text of the template.
+        if share <= 0.5 or (share == 1 and whole != region):
+            same += [mark for mark, _ in group]
+    return pd.DataFrame({"host": [rows["host"].iloc[0]], "wrapper": [" ".join(names)],
+                         "region": [region.rstrip("/")], "same": [same]})
+
+
+def join_sequences(rows: pd.DataFrame) -> pd.DataFrame:
+    """Align the sequences of fixed texts on one host's pages, the most frequent first. A text that
+    some pages lack, or have at another point, is optional there."""
+    rows = rows.assign(marks=rows["marks"].map(tuple)).sort_values(["pages", "marks"],
+                                                                   ascending=[False, True])
+    merged: list[tuple[int, int]] = []  # mark, pages that have it at this point
+    for marks, pages in zip(rows["marks"], rows["pages"]):
+        steps = SequenceMatcher(None, [m for m, _ in merged], marks, autojunk=False).get_opcodes()
+        merged = [part for step, i, j, k, n in steps for part in (
+            [(mark, count + pages) for mark, count in merged[i:j]] if step == "equal"
+            else merged[i:j] + [(mark, pages) for mark in marks[k:n]])]
+    fixed = [mark for mark, pages in merged if pages >= SAME_PAGES]
+    return pd.DataFrame({"host": [rows["host"].iloc[0]], "fixed": [fixed]})
+
+
+def main_text(page: str, region: str, fixed: list[int]) -> str:
+    """The blocks of a page in the region of its wrapper, or all if it has none there, without those
+    that the wrapper has at the same point."""
     found = list(blocks(page))
-    inside = [text for path, text in found if region and (path + "/").startswith(region + "/")]
-    return "\n".join(inside or [text for path, text in found if path not in fixed])
+    found = [b for b in found if region and (b[0] + "/").startswith(region + "/")] or found
+    if fixed:
+        marks, known = [mark_of(*b) for b in found], set(fixed)
+        places = [i for i, mark in enumerate(marks) if mark in known]
+        own = [marks[i] for i in places]
+        steps = SequenceMatcher(None, fixed, own, autojunk=False).get_matching_blocks()
+        template = {places[i] for _, start, size in steps for i in range(start, start + size)}
+        found = [b for i, b in enumerate(found) if i not in template]
+    return "\n".join(text for _, text in found)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """The article of every page in ``pages`` (``page_id``, ``url``, ``html``).
 
     Returns one row per input row: ``page_id``, ``url``, ``text`` and ``n_chars``, its code points.
-    Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles and reader comments
-    are left out. Character references are decoded, white space in a block becomes one space, and
+    Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles, reader comments and
+    text of the host's template are left out. Character references are decoded, white space in a block becomes one space, and
     blocks stand on lines of their own. A null or empty page has an empty text. Pages without a
     host in their ``url`` share one wrapper.
     """
@@ -214,7 +286,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, "html"):
-            texts = [main_text(page, region or "", set(fixed or ()))
+            texts = [main_text(page, region or "", fixed or [])
                      for page, region, fixed in zip(*(part.column(c).to_pylist()
                                                       for c in ("html", "region", "fixed")))]
             yield pa.RecordBatch.from_pydict({

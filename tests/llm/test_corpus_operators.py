@@ -193,6 +193,26 @@ def test_page_text_leaves_out_what_surrounds_the_article(spark):
     assert wrapper.region == "html/body/article" and "html/body/article/p+" in wrapper.wrapper
 
 
+def test_page_text_leaves_out_what_a_host_repeats(spark):
+    pages, want = [], {}
+    for host, element in (("a.example", "article"), ("b.example", "div")):
+        for i in range(12):
+            own = [" ".join(words(20, f"{host}{i}{n}")) for n in range(3 + i % 3)]
+            if i == 7:
+                own[0] = "Read our app"  # quoted where the template has another text
+            blocks = [*own[:1], "Read it in our app", *own[1:], *(["Read our app"] if i != 4 else [])]
+            want[len(pages)] = "\n".join(own)
+            pages.append((len(pages), f"http://{host}/{i}", f"<body><{element}>" + "".join(
+                f"<p class='x'>{b}</p>" for b in blocks) + f"</{element}></body>"))
+        copy = " ".join(words(30, host))  # nearly the same on all pages of a host
+        for i in range(6):
+            want[len(pages)] = f"{i}\n{copy}"
+            pages.append((len(pages), f"http://copies.{host}/{i}",
+                          f"<{element}><p>{i}</p><p>{copy}</p></{element}>"))
+    pages = spark.createDataFrame(pages, "page_id long, url string, html string")
+    assert {r.page_id: r.text for r in extract_main_text(pages).collect()} == want
+
+
 @pytest.mark.parametrize("embedded", [
     '<svg class="a>b" />', "<svg><path/>", "<object data='x'>", "<object data='x'/>",
     "<select><option>One", "<select><option>One</select>", "<svg><title>One</title></svg>",
