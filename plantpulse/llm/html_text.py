@@ -40,41 +40,60 @@ TOKENS = re.compile(
     r"|<(?P<raw>script|style|noscript|template|iframe|textarea)\b.*?(?:</(?P=raw)\s*>|$)"
     rf"|<(?P<end>/?)(?P<name>[a-z][^\s/>]*)(?P<attributes>{ATTRIBUTES}|[^>]*)>",
     re.DOTALL | re.IGNORECASE)
+WHOLE = frozenset("html body article main".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 SPACES = frozenset("br td th option img".split())
 # A new one of these closes an open one of the same kind.
 CLOSES = {"p": "p", "li": "li", "dt": "dt dd", "dd": "dt dd", "tr": "tr"}
 # Elements without any text of the article.
 APART = frozenset("head nav footer aside form button dialog menu".split())
-# Words in a class, id or role that say the same.
+# Words in a class, id or role that say the same, if the host's pages bear them out.
 APART_WORDS = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent "
     "cookie cookies disclaimer footer login menu modal nav navbar navigation newsletter notice "
     "popup promo promotion related respond search share sharing sidebar signup social sponsor "
     "sponsored subscribe widget".split())
-NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.IGNORECASE)
+NAMES = re.compile(r"(?<![\w-])(class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.IGNORECASE)
+# Only of these does an id say what they are for. Others often have one made from a heading.
+IDENTIFIED = frozenset("center details div dl fieldset ol table ul".split())
 HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none", re.IGNORECASE)
 WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # Text of the template is on so many different pages, and on this share of those that could have it.
 SAME_PAGES = 5
 SAME_SHARE = 0.9
+# A part beside the article is on so many different pages too, and on this share of all.
+SIDE_SHARE = 0.5
 # The pages of a large host are dealt out by this many values.
 DEALT = 64
 
 
 def is_apart(name: str, attributes: str, inside_article: bool) -> bool:
-    """Does the element hold something other than the article?"""
+    """Does the element surely hold something other than the article?"""
     if name in APART or (name == "header" and not inside_article):
         return True
-    if not attributes or name in ("html", "body", "article", "main"):
-        return False
-    words = {w.lower() for value in NAMES.findall(attributes) for w in WORD.findall(value)}
-    return not words.isdisjoint(APART_WORDS) or bool(HIDDEN.search(attributes))
+    return bool(attributes and name not in WHOLE and HIDDEN.search(attributes))
 
 
-def blocks(page: str) -> Iterator[tuple[str, str]]:
+def side_name(name: str, attributes: str) -> str:
+    """What an element is called, without numbers, if that suggests a part beside the article."""
+    if not attributes or name in WHOLE:
+        return ""
+    values = [value.strip("\"'") for kind, value in NAMES.findall(attributes)
+              if kind.lower() != "id" or name in IDENTIFIED]
+    if APART_WORDS.isdisjoint(w.lower() for value in values for w in WORD.findall(value)):
+        return ""
+    return " ".join([name, *(re.sub(r"\d+", "", value) for value in values)])
+
+
+def blocks(page: str, sides: set[str] | None = None,
+           named: set[str] | None = None) -> Iterator[tuple[str, str]]:
     """The text blocks of a page that may belong to its article, each with the path of the elements
-    around it. Inline elements are no part of a path. Missing end tags are made up for."""
+    around it. Inline elements are no part of a path. Missing end tags are made up for.
+
+    Elements with a :func:`side_name` are left out if it is in ``sides``, or all of them without
+    ``sides``. An empty name in ``sides`` stands for all outside an article element. The names are
+    added to ``named``.
+    """
     stack: list[tuple[str, bool]] = []  # element, and is it or one around it apart from the article
     pieces: list[str] = []
 
@@ -93,6 +112,15 @@ def blocks(page: str) -> Iterator[tuple[str, str]]:
             if stack[i][0] in ("ul", "ol", "dl", "table", "article", "body", "div", "section"):
                 return
 
+    def apart(name: str, attributes: str) -> bool:
+        inside = any(n in ("article", "main") for n, _ in stack)
+        if is_apart(name, attributes, inside):
+            return True
+        side = side_name(name, attributes)
+        if side and named is not None:
+            named.add(side)
+        return bool(side) and (sides is None or side in sides or ("" in sides and not inside))
+
     at = 0
     for token in TOKENS.finditer(page):
         if not (stack and stack[-1][1]):
@@ -108,7 +136,7 @@ def blocks(page: str) -> Iterator[tuple[str, str]]:
             elif name and name not in VOID:
                 # Of inline elements, only those apart from the article are followed to their end.
                 around = stack[-1] if stack else ("", False)
-                if name == around[0] if around[1] else is_apart(name, token["attributes"], False):
+                if name == around[0] if around[1] else apart(name, token["attributes"]):
                     stack.append((name, True))
             continue
         yield from flush()
@@ -119,9 +147,7 @@ def blocks(page: str) -> Iterator[tuple[str, str]]:
         elif name not in VOID:
             if name in CLOSES:
                 close(CLOSES[name])
-            inside = any(n in ("article", "main") for n, _ in stack)
-            apart = bool(stack and stack[-1][1]) or is_apart(name, token["attributes"], inside)
-            stack.append((name, apart))
+            stack.append((name, bool(stack and stack[-1][1]) or apart(name, token["attributes"])))
     if not (stack and stack[-1][1]):
         pieces.append(page[at:])
     yield from flush()
@@ -146,15 +172,16 @@ def article_of(path: str) -> str:
 
 def outline(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each page its host, the marks of its blocks in order, a ``key`` that equal pages share, and
-    ``parts`` to be counted: each path, each text (with its mark), and with a slash at the end of
-    ``path`` the page as a whole and its article elements."""
+    ``parts`` to be counted: each path, each text (with its mark), with a slash at the end of
+    ``path`` the page as a whole and its article elements, and with ``<`` before it each name of a
+    part that may stand beside the article."""
     for rows in text_slices(batches, "html"):
         hosts, keys, marks, ends, parts, part_ends = [], [], [], [0], [], [0]
         for url, page in zip(rows.column("url").to_pylist(), rows.column("html").to_pylist()):
             texts: dict[tuple[str, int], int] = {}
             wholes = {("/", -1): [0, 0]}
-            start = len(marks)
-            for path, text in blocks(page):
+            start, named = len(marks), set()
+            for path, text in blocks(page, named=named):
                 marks.append(mark_of(path, text))
                 texts[path, marks[-1]] = len(text)
                 article = article_of(path)
@@ -164,8 +191,9 @@ def outline(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     sums[1] += len(text)
             parts += [(*part, 0, chars) for part, chars in texts.items()]
             parts += [(*part, int(n > 1), chars) for part, (n, chars) in wholes.items()]
+            parts += [("<" + name, -1, 0, 0) for name in named]
             hosts.append(host_of(url))
-            keys.append(xxhash.xxh64_intdigest(np.array(marks[start:], np.int64).tobytes()) >> 1)
+            keys.append(mark_of("\n".join(sorted(named)), repr(marks[start:])))
             ends.append(len(marks))
             part_ends.append(len(parts))
         columns = list(zip(*parts)) or [()] * 4
@@ -182,8 +210,8 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
 
     Returns ``host``; ``wrapper``, the paths that hold text, marked ``?`` where some pages lack
     them, ``+`` where they are repeated and ``*`` for both; ``region``, the element in which the
-    article lies; and ``fixed``, the marks of the template's texts in their order. All pages count,
-    equal ones once. Both the counts and the sequences of fixed texts are summed up in each task
+    article lies; ``sides``, the names of parts beside the article; and ``fixed``, the marks of the
+    template's texts in their order. All pages count, equal ones once. Both the counts and the sequences of fixed texts are summed up in each task
     first, so that a host's last step gets only what differs.
     """
     work_root(pages.sparkSession)
@@ -197,7 +225,8 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
                   F.sum("chars").alias("chars"))
              .where((F.col("mark") < 0) | (F.col("pages") >= SAME_PAGES)))
     wrappers = parts.groupBy("host").applyInPandas(
-        join_parts, "host string, wrapper string, region string, same array<long>").checkpoint()
+        join_parts, "host string, wrapper string, region string, sides array<string>, "
+        "same array<long>").checkpoint()
 
     every = F.explode(F.sequence(F.lit(0), F.lit(DEALT - 1))).alias("dealt")
     same = wrappers.where(F.size("same") > 0).select("host", "same", every)
@@ -211,9 +240,14 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
 
 def join_parts(rows: pd.DataFrame) -> pd.DataFrame:
     """The wrapper of one host from the counts of its parts, with fixed texts in no order."""
+    is_side = rows["path"].str.startswith("<")
+    total = rows.loc[rows["path"] == "/", "pages"].iloc[0]
+    sides = rows.loc[is_side & (rows["pages"] >= max(SAME_PAGES, SIDE_SHARE * total)), "path"].str[1:]
+    # Too few pages show nothing, so there the names decide, but not in an article.
+    sides = sides.tolist() if total >= SAME_PAGES else [""]
+    rows = rows[~is_side]
     is_text, is_element = rows["mark"] >= 0, rows["path"].str.endswith("/")
     wholes = rows[~is_text].set_index("path")
-    total = wholes.at["/", "pages"]
     marks = {(False, False): "", (True, False): "?", (False, True): "+", (True, True): "*"}
     paths = rows[~is_text & ~is_element].sort_values("path")
     names = [path + marks[pages < total, repeated > 0]
@@ -237,7 +271,7 @@ def join_parts(rows: pd.DataFrame) -> pd.DataFrame:
         if share <= 0.5 or (share == 1 and whole != region):
             same += [mark for mark, _ in group]
     return pd.DataFrame({"host": [rows["host"].iloc[0]], "wrapper": [" ".join(names)],
-                         "region": [region.rstrip("/")], "same": [same]})
+                         "region": [region.rstrip("/")], "sides": [sides], "same": [same]})
 
 
 def join_sequences(rows: pd.DataFrame) -> pd.DataFrame:
@@ -255,10 +289,10 @@ def join_sequences(rows: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"host": [rows["host"].iloc[0]], "fixed": [fixed]})
 
 
-def main_text(page: str, region: str, fixed: list[int]) -> str:
+def main_text(page: str, region: str, sides: set[str], fixed: list[int]) -> str:
     """The blocks of a page in the region of its wrapper, or all if it has none there, without those
     that the wrapper has at the same point."""
-    found = list(blocks(page))
+    found = list(blocks(page, sides))
     found = [b for b in found if region and (b[0] + "/").startswith(region + "/")] or found
     if fixed:
         marks, known = [mark_of(*b) for b in found], set(fixed)
@@ -279,19 +313,19 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     blocks stand on lines of their own. A null or empty page has an empty text. Pages without a
     host in their ``url`` share one wrapper.
     """
-    wrappers = infer_wrappers(pages).select("host", "region", "fixed")
+    wrappers = infer_wrappers(pages).select("host", "region", "sides", "fixed")
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), "^[^/]*//([^/]*)", 1))
     rows = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"),
                         host.alias("host")).join(wrappers, "host", "left")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, "html"):
-            texts = [main_text(page, region or "", fixed or [])
-                     for page, region, fixed in zip(*(part.column(c).to_pylist()
-                                                      for c in ("html", "region", "fixed")))]
+            texts = [main_text(page, region or "", set(sides or ()), fixed or [])
+                     for page, region, sides, fixed in zip(*(
+                         part.column(c).to_pylist() for c in ("html", "region", "sides", "fixed")))]
             yield pa.RecordBatch.from_pydict({
                 "page_id": part.column("page_id"), "url": part.column("url"),
                 "text": pa.array(texts, pa.string()), "n_chars": pa.array(map(len, texts), pa.int64())})
 
-    return rows.select("page_id", "url", "html", "region", "fixed").mapInArrow(
+    return rows.select("page_id", "url", "html", "region", "sides", "fixed").mapInArrow(
         run, "page_id long, url string, text string, n_chars long")

@@ -193,6 +193,23 @@ def test_page_text_leaves_out_what_surrounds_the_article(spark):
     assert wrapper.region == "html/body/article" and "html/body/article/p+" in wrapper.wrapper
 
 
+def test_page_text_keeps_sections_with_telling_names(spark):
+    odd = ("<h2 id='search'>Search</h2><p id='notice-period'>Notice</p><section id='related-work'>"
+           "<p>Related</p></section><div class='social-history'>Social</div>")
+    pages = []
+    for host, element in (("a.example", "article"), ("b.example", "div")):
+        pages += [(len(pages) + i, f"http://{host}/{i}",
+                   f"<body><{element}><p>{' '.join(words(9, i))}</p>{odd if i == 3 else ''}"
+                   f"<div class='share-{i}'>Share {i}</div></{element}></body>") for i in range(8)]
+    pages.append((16, "http://c.example", f"<div class='menu'>Home</div><article>{odd}</article>"))
+    pages = spark.createDataFrame(pages, "page_id long, url string, html string")
+    found = {r.page_id: r.text for r in extract_main_text(pages).collect()}
+    kept = "Search\nNotice\nRelated\nSocial"
+    assert found.pop(16) == kept
+    assert found == {i: " ".join(words(9, i % 8)) + (f"\n{kept}" if i % 8 == 3 else "")
+                     for i in range(16)}
+
+
 def test_page_text_leaves_out_what_a_host_repeats(spark):
     pages, want = [], {}
     for host, element in (("a.example", "article"), ("b.example", "div")):
