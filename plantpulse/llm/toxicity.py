@@ -8,7 +8,9 @@ that haven't seen the document, as they will when the chain is used.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import reduce
+from operator import and_, eq
 
 import numpy as np
 import pyarrow as pa
@@ -95,19 +97,50 @@ def fit(name: str, examples: Examples, earlier: np.ndarray, truth: np.ndarray,
                     float(weights[-1]))
 
 
+def shares(sizes: dict[tuple[float, ...], int], examples: int) -> dict[tuple[float, ...], float]:
+    """The share to take of each group so that all give equally many examples. What small groups
+    can't give comes from the others."""
+    taken, left = {}, examples
+    for i, (group, size) in enumerate(sorted(sizes.items(), key=lambda item: (item[1], item[0]))):
+        taken[group] = min(1.0, left / (len(sizes) - i) / size)
+        left -= taken[group] * size
+    return taken
+
+
+def correction(sizes: dict[tuple[float, ...], int], taken: dict[tuple[float, ...], float],
+               place: int) -> float:
+    """What to add to the log-odds of the category at ``place`` for the way examples were taken."""
+    odds = []
+    for value in (0, 1):
+        groups = [g for g in sizes if (g[place] > 0) == value]
+        if not groups:
+            return 0.0
+        odds.append(sum(taken[g] * sizes[g] for g in groups) / sum(sizes[g] for g in groups))
+    return float(np.log(odds[0] / odds[1]))
+
+
 def learn_toxicity(labelled: DataFrame, categories: Sequence[str],
                    examples: int = 4000) -> list[Category]:
     """A chain for the 0/1 columns ``categories`` of ``labelled`` (``doc_id``, ``text``), in order.
 
-    About ``examples`` whole texts, chosen by a hash of ``doc_id``, are learned from on the driver.
+    About ``examples`` whole texts are learned from on the driver. Each combination of categories
+    gives equally many, as far as it has them, so that rare ones are learned too; the constants make
+    up for that. Which texts they are is chosen by a hash of ``doc_id``.
     Rows without a text or with a null category are left out. Raises ``ValueError`` without any.
     """
-    labelled = labelled.select("doc_id", "text", *categories).dropna()
-    n = labelled.count()
-    if not n:
+    # One condition over all columns would take every text through a join before it is dropped.
+    labelled = (labelled.select("doc_id", "text", *categories).dropna(subset=list(categories))
+                .where("doc_id is not null").where("text is not null"))
+    values = [F.col(c).cast("double") for c in categories]
+    sizes = {tuple(row[:-1]): row[-1]
+             for row in labelled.groupBy(*values).agg(F.count("*")).collect()}
+    if not sizes:
         raise ValueError("no labelled text to learn from")
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) / (1 << 20)
-    columns = [F.col(c).cast("double").alias(f"is_{i}") for i, c in enumerate(categories)]
+    taken = shares(sizes, examples)
+    share = F.coalesce(*(F.when(reduce(and_, map(eq, values, group)), F.lit(part))
+                         for group, part in taken.items()))
+    columns = [v.alias(f"is_{i}") for i, v in enumerate(values)]
     names = [f"is_{i}" for i in range(len(categories))]
 
     def per_slice():
@@ -119,20 +152,23 @@ def learn_toxicity(labelled: DataFrame, categories: Sequence[str],
         return run
 
     schema = "doc_id long, " + "".join(f"{c} double, " for c in names) + "features array<int>"
-    chosen = labelled.where(draw < min(1.0, examples / n)).select("doc_id", "text", *columns)
+    # A plain condition on ids keeps all other texts out of the joins that ``labelled`` may hold.
+    ids = [row[0] for row in labelled.where(draw < share).select("doc_id").collect()]
+    chosen = labelled.where(F.col("doc_id").isin(ids)).select("doc_id", "text", *columns)
     sample = map_texts(chosen, per_slice, schema, "doc_id", *names).toPandas()
     sample = sample.sort_values("doc_id", ignore_index=True)
     data, fold = Examples(sample.pop("features").tolist()), np.arange(len(sample)) % FOLDS
     data.drop_rare(RARE)
     chain, earlier = [], np.empty((len(sample), 0))
-    for name, column in zip(categories, names):
-        truth = sample[column].to_numpy()
-        chain.append(fit(name, data, earlier, truth, np.ones(len(sample), bool)))
+    for i, (name, column) in enumerate(zip(categories, names)):
+        truth, shift = sample[column].to_numpy(), correction(sizes, taken, i)
+        model = fit(name, data, earlier, truth, np.ones(len(sample), bool))
+        chain.append(replace(model, constant=model.constant + shift))
         unseen = np.zeros(len(sample))
         for k in range(FOLDS):
             if name != categories[-1]:
                 other = fit(name, data, earlier, truth, fold != k)
-                odds = log_odds(data.flat, data.owner, data.rows, earlier, other)
+                odds = log_odds(data.flat, data.owner, data.rows, earlier, other) + shift
                 unseen[fold == k] = odds[fold == k]
         earlier = np.column_stack([earlier, np.clip(unseen, -10, 10)])
     return chain

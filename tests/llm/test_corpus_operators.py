@@ -255,6 +255,19 @@ def test_toxic_texts_are_found_among_held_out_ones(spark):
     assert all((found[i] > 0.5) == (i % 4 == 0) for i in range(200, 401) if i != 400)
 
 
+def test_rare_toxic_texts_are_learned_from(spark):
+    data = []
+    for i in range(3000):
+        text = words(30, i)
+        if i % 100 == 0:
+            text[5:7] = ["zzbad", "qqworse"]
+        data.append((i, " ".join(text), int(i % 100 == 0)))
+    docs = spark.createDataFrame(data, "doc_id long, text string, toxic int")
+    chain = learn_toxicity(docs.where("doc_id < 2000"), ["toxic"], examples=200)
+    found = classify_toxicity(docs.where("doc_id >= 2000"), chain).where("p_toxic > 0.5").collect()
+    assert {r.doc_id for r in found} == set(range(2000, 3000, 100))
+
+
 def test_packing_loses_no_token(spark):
     lengths = [random.Random(i).randint(1, 100) for i in range(500)]
     sequences = best_fit(lengths, 100)
