@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from plantpulse.config import fresh_dir
 from plantpulse.llm.bpe import encode_documents
+from plantpulse.llm.centroids import cluster_vectors
+from plantpulse.llm.collocations import mine_collocations
 from plantpulse.llm.exact_dedup import find_copies
 from plantpulse.llm.html_text import extract_main_text
 from plantpulse.llm.language import identify_languages, learn_languages
@@ -17,8 +19,18 @@ from plantpulse.llm.near_dedup import group_near_duplicates
 from plantpulse.llm.packing import write_packed
 from plantpulse.llm.token_counts import count_tokens
 from plantpulse.llm.toxicity import classify_toxicity, learn_toxicity
+from plantpulse.llm.url_rules import judge_urls
 from plantpulse.sources.tables import read_table
 
+# Which pages to take, by the longest host and path that fits their URL.
+PAGE_RULES = [
+    ("org/", "allow"),
+    ("example.org/es/", "block"),
+    ("example.org/en/1", "block"),
+    ("com/fr/", "allow"),
+    ("com/de/", "block"),
+]
+
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
     """A vocabulary file in ``folder``, by default the one that TOKENIZER_DIR names."""
@@ -88,3 +100,19 @@ def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
     write_packed(read_table(spark, sf_dir, "documents"), tokenizer_path("byte_bpe_50k.tiktoken"), output,
                  padding=50256)
     return spark.read.parquet(output)
+
+
+def embedding_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The embeddings in 40 clusters, to sample or deduplicate a corpus by topic."""
+    return cluster_vectors(read_table(spark, sf_dir, "embeddings"))
+
+
+def collocations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 2,000 strongest phrases of each language that occur 100 times or more."""
+    return mine_collocations(read_table(spark, sf_dir, "documents"))
+
+
+def page_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Which web pages ``PAGE_RULES`` allow or block."""
+    rules = spark.createDataFrame(PAGE_RULES, "rule string, verdict string")
+    return judge_urls(read_table(spark, sf_dir, "pages"), rules)
