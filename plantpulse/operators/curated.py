@@ -57,6 +57,12 @@ def resolve_replays(curated: DataFrame) -> DataFrame:
             .select("device_id", "window_start", "b.*"))
 
 
+def repaired(curated: DataFrame) -> DataFrame:
+    """One row per (device, window), see :func:`resolve_replays`, with the true ``date`` and ``hour``."""
+    start = F.col("window_start")
+    return resolve_replays(curated).withColumns({"date": utc_date_text(start), "hour": utc_hour_text(start)})
+
+
 def daily_rollup(curated: DataFrame) -> DataFrame:
     """Stored 30-second KPIs rolled up to device and UTC day, after resolving replays. The daily
     mean weights each window's mean by its events, over windows that have a mean."""

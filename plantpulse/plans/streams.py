@@ -7,13 +7,15 @@ live job would have run; see ``streaming.replay``.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from plantpulse.config import PipelineConfig, fresh_dir
 from plantpulse.operators import codec, kpis, quality
 from plantpulse.schemas import CURATED_SCHEMA, READING_COLUMNS, READING_SCHEMA
-from plantpulse.sources.curated import read_curated, replace_partitions
-from plantpulse.sources.tables import read_messages, table_path
+from plantpulse.sources.curated import compact, curated_table, read_curated, repair, replace_partitions
+from plantpulse.sources.tables import read_curated_table, read_messages, table_path
 from plantpulse.streaming import dq, jobs, replay
 
 SOURCE = "sensor_messages"
@@ -160,12 +162,44 @@ def stream_job_from_latest(spark: SparkSession, folder: str, start: str = "2026-
 
 def curated_backfill(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
     """Rebuild curated partitions from the archive in one batch run: 30-second KPIs over all
-    clean readings, nothing dropped as late, replacing only the partitions produced."""
+    clean readings, nothing dropped as late, replacing only the partitions produced. Returns the rows
+    written."""
     path = path or f"{fresh_dir(spark, 'backfill')}/curated"
     rows = kpis.device_kpis(quality.clean(codec.readings(read_messages(spark, folder, SOURCE))))
-    replace_partitions(rows, path)
-    produced = rows.select("date", "hour").distinct()
-    return read_curated(spark, path).join(produced, ["date", "hour"], "left_semi").select(*CURATED_SCHEMA.names)
+    return curated_table(spark, path).added(replace_partitions(rows, path, "backfill"))
+
+
+def curated_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored KPI table, taken over into a versioned one and repaired there: one row for each device
+    window, in the partition where it belongs."""
+    path = f"{fresh_dir(spark, 'repair')}/curated"
+    curated_table(spark, path).append(read_curated_table(spark, folder), "initial")
+    repair(spark, path)
+    return read_curated(spark, path)
+
+
+def curated_table_history(spark: SparkSession, folder: str) -> DataFrame:
+    """One table through its life: taken over, appended to by the streaming job, compacted, repaired and
+    backfilled. Returns the rows and events of each partition after each of these, all read back from the
+    table's versions in the end."""
+    cfg = archive_config(spark, folder, "history")
+    batches = write_batches(spark, read_messages(spark, folder, SOURCE), cfg)
+    table = curated_table(spark, cfg.curated)
+    jobs_in_order = [
+        ("initial", lambda: table.append(read_curated_table(spark, folder), "initial")),
+        ("stream", lambda: _drain(jobs.start_curated(spark, cfg, available_now=True, batches=batches))),
+        ("compaction", lambda: compact(spark, cfg.curated)),
+        ("repair", lambda: repair(spark, cfg.curated)),
+        ("backfill", lambda: curated_backfill(spark, folder, cfg.curated)),
+    ]
+    ends = []
+    for _, job in jobs_in_order:
+        job()
+        ends.append(table.version().number)
+    states = [table.read(end).groupBy("date", "hour").agg(F.count(F.lit(1)).alias("n_rows"), F.sum("n_events").alias("n_events"))
+              .select(F.lit(i).alias("version"), F.lit(name).alias("operation"), "date", "hour", "n_rows", "n_events")
+              for i, (end, (name, _)) in enumerate(zip(ends, jobs_in_order))]
+    return reduce(DataFrame.unionByName, states)
 
 
 def dead_letter_messages(spark: SparkSession, folder: str) -> DataFrame:

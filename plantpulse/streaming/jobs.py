@@ -2,7 +2,7 @@
 
 * alerts: clean anomalies published to the alert topic (stateless, at least once);
 * curated: watermarked window KPIs appended as Parquet partitioned by date and hour
-  (exactly once through the file sink's commit log);
+  (exactly once, as each version of the table knows its last micro-batch);
 * DQ: per-batch summary and quarantines over unfiltered readings (idempotent per epoch);
 * debug, only when switched on: clean readings and a complete-mode KPI snapshot on the console.
 
@@ -22,7 +22,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from plantpulse.config import PipelineConfig, Thresholds
 from plantpulse.operators import alerts, codec, kpis, quality
+from plantpulse.sources.curated import curated_table
 from plantpulse.sources.topic import TopicSink, TopicSource, publish_stream, read_topic_stream
+from plantpulse.sources.versions import VersionedTable
 from plantpulse.streaming.dq import DQBackfillWriter, DQBatchWriter
 from plantpulse.streaming.replay import is_late, with_batch
 from plantpulse.streaming.upsert import UpsertBatchWriter, table_exists
@@ -84,13 +86,21 @@ def start_alerts(spark: SparkSession, cfg: PipelineConfig, available_now: bool =
 def start_curated(spark: SparkSession, cfg: PipelineConfig, available_now: bool = False,
                   batches: DataFrame | None = None) -> StreamingQuery:
     records = source_records(spark, cfg)
-    writer = (kpi_stream(records, cfg, batches).writeStream.format("parquet")
-              .option("path", cfg.curated).option("checkpointLocation", f"{cfg.checkpoints}/curated")
-              .partitionBy("date", "hour").outputMode("append"))
+    writer = (kpi_stream(records, cfg, batches).writeStream.outputMode("append")
+              .foreachBatch(append_batches(curated_table(spark, cfg.curated)))
+              .option("checkpointLocation", f"{cfg.checkpoints}/curated"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=cfg.trigger)
     return writer.queryName("curated").start()
 
 
+def append_batches(table: VersionedTable):
+    """A batch writer that adds each micro-batch to a table once, also if it is run again."""
+    def write(batch: DataFrame, epoch: int) -> None:
+        query = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        table.append(batch, "stream", (query, epoch))
+    return write
+
+
 def start_upsert(spark: SparkSession, cfg: PipelineConfig, available_now: bool = False,
                  batches: DataFrame | None = None) -> StreamingQuery:
     """Keep ``<root>/kpis`` current: windows that changed in a micro-batch, open ones included, replace

@@ -5,19 +5,16 @@ windows, updated as their aggregates change: the streaming KPI query runs in upd
 each micro-batch's changed windows are merged in. Merging the same batch twice gives the same
 table, so a replayed batch is harmless.
 
-Without a table format that supports MERGE, a merge rewrites the date/hour partitions the
-changes touch: existing rows of those partitions minus the changed keys, plus the changes. The
-merged partitions are checkpointed before they replace the old ones, because a job cannot
-overwrite the files it is reading.
+A merge rewrites the date/hour partitions that the changes touch: existing rows of those partitions
+minus the changed keys, plus the changes.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from plantpulse.config import work_root
-from plantpulse.schemas import CURATED_SCHEMA, KPI_COLUMNS
-from plantpulse.sources.curated import replace_partitions
+from plantpulse.schemas import KPI_COLUMNS
+from plantpulse.sources.curated import curated_table
 
 KEY = ("device_id", "window_start")
 
@@ -31,16 +28,11 @@ def merge_kpis(spark: SparkSession, changes: DataFrame, path: str) -> None:
     """Upsert KPI rows into the table at ``path`` by (device_id, window_start), NULL device a
     key of its own."""
     changes = changes.select(*KPI_COLUMNS)
-    if table_exists(spark, path):
-        touched = changes.select("date", "hour").distinct()
-        current = spark.read.schema(CURATED_SCHEMA).parquet(path).join(touched, ["date", "hour"], "left_semi")
-        cond = [current[k].eqNullSafe(changes[k]) for k in KEY]
-        kept = current.join(changes.select(*KEY), cond, "left_anti")
-        merged = kept.unionByName(changes)
-    else:
-        merged = changes
-    work_root(spark)
-    replace_partitions(merged.checkpoint(eager=True), path)
+    table = curated_table(spark, path)
+    touched = changes.select("date", "hour").distinct()
+    current = table.read().join(touched, ["date", "hour"], "left_semi")
+    same = [current[k].eqNullSafe(changes[k]) for k in KEY]
+    table.replace_partitions(current.join(changes, same, "left_anti").unionByName(changes), "merge")
 
 
 class UpsertBatchWriter:

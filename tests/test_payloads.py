@@ -6,8 +6,7 @@ import pytest
 
 from plantpulse.operators import codec, kpis, synthetic, topic_health
 from plantpulse.schemas import MESSAGE_SCHEMA
-from plantpulse.sources.compaction import compact
-from plantpulse.sources.curated import replace_partitions
+from plantpulse.sources.curated import compact, replace_partitions
 
 NOW = datetime(2026, 3, 2)
 
