@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from plantpulse.functions.time import seconds_between, utc_date
+from plantpulse.functions.time import floor_time, seconds_between, utc_date
 from plantpulse.operators.codec import parse_alerts, utf8_text
 from plantpulse.schemas import READING_COLUMNS
 
@@ -36,6 +36,27 @@ def alert_history_by_device(deduped: DataFrame, hot: float = 85.0, vibrating: fl
                  F.max("event_ts").alias("last_ts")))
 
 
+def reconcile_with_kpis(deduped: DataFrame, stored: DataFrame, window_seconds: float = 30) -> DataFrame:
+    """Does each alert with a time have a stored KPI window that reflects it?
+
+    ``outcome`` is ``missing`` without a stored row for the alert's device and window, ``peak_too_low`` if
+    the stored peak vibration is below the alert's, else ``ok``. A null device matches a null one, and NaN
+    is above every number. Stored rows are summed up by window first, so that each alert meets one row.
+    """
+    alerts = deduped.where("event_ts is not null").select(
+        "device_id", "event_ts", "temperature_c", "vibration_g",
+        floor_time(F.col("event_ts"), window_seconds).alias("window_start"))
+    windows = stored.groupBy(F.col("window_start").alias("stored_start"), F.col("device_id").alias("stored_id")).agg(
+        F.count(F.lit(1)).alias("n_stored"), F.max("max_vibration_g").alias("stored_peak_g"))
+    met = alerts.join(windows, (F.col("window_start") == F.col("stored_start"))
+                      & F.col("device_id").eqNullSafe(F.col("stored_id")), "left")
+    vibration, peak = F.col("vibration_g"), F.col("stored_peak_g")
+    too_low = vibration.isNotNull() & F.coalesce(peak < vibration, F.lit(True))
+    return met.select(*alerts.columns, F.coalesce("n_stored", F.lit(0).cast("long")).alias("n_stored"), "stored_peak_g",
+                      F.when(F.col("n_stored").isNull(), "missing").when(too_low, "peak_too_low").otherwise("ok")
+                      .alias("outcome"))
+
+
 def alert_latency_quantiles(messages: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Approximate median and 99th percentile of reading-to-publication latency per UTC day."""
     typed = parse_alerts(messages.select("timestamp", "value"), keep=("timestamp",))

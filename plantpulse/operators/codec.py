@@ -17,6 +17,9 @@ from plantpulse.schemas import ALERT_WIRE_SCHEMA, READING_COLUMNS, WIRE_FIELDS,
 # Alert bodies and encoded events write instants in UTC with milliseconds and a literal Z.
 _JSON_OUT = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"}
 
+_NUMBER_AS_TEXT = (r'("(?:device_id|ts|event_ts|status|site|line)"\s*:\s*)'
+                   r'(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)(?=[\s,}])')
+
 
 def utf8_text(raw: Column) -> Column:
     """Bytes as text; each invalid UTF-8 sequence becomes U+FFFD. NULL stays NULL."""
@@ -35,7 +38,9 @@ def parse_payload(value: Column, schema=WIRE_SCHEMA) -> Column:
     number where a double is expected) is NULL on its own; NaN, bare or quoted, is NaN. Numbers in
     text fields keep their text.
     """
-    return one_object(value, schema)
+    text = value.cast("string")
+    quoted = F.regexp_replace(text, _NUMBER_AS_TEXT, '$1"$2"')  # the parser would write 12.50 as 12.5
+    return one_object(F.when(F.is_valid_utf8(text), quoted), schema)
 
 
 def one_object(value: Column, schema: DataType) -> Column:

@@ -63,6 +63,25 @@ def repaired(curated: DataFrame) -> DataFrame:
     return resolve_replays(curated).withColumns({"date": utc_date_text(start), "hour": utc_hour_text(start)})
 
 
+def device_baselines(curated: DataFrame) -> DataFrame:
+    """The mean temperature in each device's stored history, over windows that have one, weighted by
+    their events. Sums are exact decimals, so neither order nor partial sums change the result."""
+    mean = F.col("avg_temperature_c").try_cast("decimal(20,12)")
+    known = resolve_replays(curated).withColumn("mean", mean).where("device_id is not null and mean is not null")
+    events = F.sum("n_events")
+    weighted = F.sum(F.col("mean") * F.col("n_events").cast("decimal(10,0)"))
+    return (known.groupBy("device_id").agg(weighted.alias("total"), events.alias("n")).where("n > 0")
+            .select("device_id", (F.col("total").cast("double") / F.col("n")).alias("baseline_c")))
+
+
+def temperature_drift(daily: DataFrame, curated: DataFrame) -> DataFrame:
+    """How far each device's daily mean temperature is from that of its stored history. Devices are
+    compared as exact text; those without an id, a mean or a history are left out."""
+    return (daily.where("avg_temperature_c is not null").join(device_baselines(curated), "device_id")
+            .select("device_id", utc_date(F.col("window_start")).alias("day"), "n_events", "avg_temperature_c",
+                    "baseline_c", (F.col("avg_temperature_c") - F.col("baseline_c")).alias("drift_c")))
+
+
 def daily_rollup(curated: DataFrame) -> DataFrame:
     """Stored 30-second KPIs rolled up to device and UTC day, after resolving replays. The daily
     mean weights each window's mean by its events, over windows that have a mean."""

@@ -7,7 +7,9 @@ aggregates partially before the shuffle and a hot device costs no more than a qu
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, functions as F
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from plantpulse.config import Thresholds, spark_interval
 from plantpulse.functions.predicates import is_anomaly, is_clean, out_of_range_temperature
@@ -32,16 +34,18 @@ def with_partition_columns(kpi: DataFrame) -> DataFrame:
                .withColumn("hour", utc_hour_text(F.col("window_start"))))
 
 
-def device_kpis(clean: DataFrame, window_seconds: float = 30, watermark_seconds: float | None = None) -> DataFrame:
+def device_kpis(clean: DataFrame, window_seconds: float = 30, watermark_seconds: float | None = None,
+                more: Sequence[Column] = ()) -> DataFrame:
     """Per device and tumbling event-time window ``[window_start, window_end)`` aligned to the
     epoch: readings, mean temperature and peak vibration. NULL and '' are devices of their own.
-    With a watermark (streaming), a window is final once the watermark passes its end."""
+    With a watermark (streaming), a window is final once the watermark passes its end. ``more`` are
+    further named aggregates, whose columns come last."""
     src = clean if watermark_seconds is None else clean.withWatermark("event_ts", spark_interval(watermark_seconds))
     agg = (src.groupBy(F.window("event_ts", spark_interval(window_seconds)).alias("w"), F.col("device_id"))
-              .agg(*kpi_aggregates()))
+              .agg(*kpi_aggregates(), *more))
     flat = agg.select("device_id", "n_events", "avg_temperature_c", "max_vibration_g",
-                      F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"))
-    return with_partition_columns(flat).select(*KPI_COLUMNS)
+                      F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), *agg.columns[5:])
+    return with_partition_columns(flat).select(*KPI_COLUMNS, *agg.columns[5:])
 
 
 def kpi_partitions(kpi: DataFrame) -> DataFrame:

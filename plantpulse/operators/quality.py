@@ -7,7 +7,7 @@ but with a time is clean and quarantined at once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F, types as T
 
 from plantpulse.config import Thresholds
 from plantpulse.functions.predicates import (
@@ -15,8 +15,8 @@ from plantpulse.functions.predicates import (
     valid_temperature, valid_vibration,
 )
 from plantpulse.functions.time import floor_time
-from plantpulse.operators.codec import parse_payload, payload_fields, to_readings, utf8_text, parse_once
-from plantpulse.schemas import WIRE_FIELDS
+from plantpulse.operators.codec import parse_payload, payload_fields, one_object, to_readings, utf8_text
+from plantpulse.schemas import MEASUREMENTS, WIRE_FIELDS
 
 _DEFAULT = Thresholds()
 
@@ -89,9 +89,8 @@ def dq_by_device(readings: DataFrame, th: Thresholds = _DEFAULT) -> DataFrame:
 def dq_hourly(messages: DataFrame, th: Thresholds = _DEFAULT) -> DataFrame:
     """Per UTC hour of arrival: records, unparsable payloads, quarantined and clean readings."""
     value = F.col("value")
-    parsed = parse_once(
-        messages.select("timestamp", "value", (payload_fields(value).isNull()).alias("unparsed")),
-        parse_payload(value), ("timestamp", "unparsed"), WIRE_FIELDS)
+    parsed = (messages.select("timestamp", F.explode(F.array(parse_payload(value))).alias("_wire"))
+              .select("timestamp", F.col("_wire").isNull().alias("unparsed"), "_wire.*"))
     hourly = to_readings(parsed, keep=("timestamp", "unparsed"))
     return hourly.groupBy(floor_time(F.col("timestamp"), 3600).alias("hour_start")).agg(
         F.count(F.lit(1)).alias("rows"),
@@ -114,3 +113,27 @@ def dead_letters(messages: DataFrame) -> DataFrame:
                             utf8_text(F.col("key")).alias("key"), utf8_text(value).alias("value"),
                             reason.alias("reason"))
             .where(F.col("reason").isNotNull()))
+
+
+def schema_violations(messages: DataFrame) -> DataFrame:
+    """Declared fields sent with the wrong JSON type, one row for each record and field, with the type
+    ``found`` and the firmware ``fw`` that sent it. Measurements must be numbers, a bare NaN or Infinity
+    among them, all other fields strings. Missing and null fields are right, as are unknown ones. An object that names a key twice
+    can't be told from a null."""
+    fields = T.StructType([T.StructField(name, T.VariantType()) for name in (*WIRE_FIELDS, "fw")])
+
+    def json_type(sent: Column) -> Column:
+        name = F.schema_of_variant(sent)
+        return (F.when(name == "VOID", None).when(name == "STRING", "string").when(name == "BOOLEAN", "boolean")
+                .when(name.startswith("OBJECT"), "object").when(name.startswith("ARRAY"), "array")
+                .when(name.isNotNull(), "number"))
+
+    wire = F.col("_wire")
+    types = [F.struct(F.lit(name).alias("field"), json_type(wire[name]).alias("found"),
+                      F.lit("number" if name in MEASUREMENTS else "string").alias("declared")) for name in WIRE_FIELDS]
+    fw = F.when(F.schema_of_variant(wire["fw"]) == "STRING", F.try_variant_get(wire["fw"], "$", "string"))
+    return (messages.select("topic", "partition", "offset",
+                            F.explode(F.array(one_object(F.col("value"), fields))).alias("_wire"))
+            .select("topic", "partition", "offset", fw.alias("fw"), F.explode(F.array(*types)).alias("sent"))
+            .where("sent.found != sent.declared")
+            .select("topic", "partition", "offset", "sent.field", "sent.found", "fw"))

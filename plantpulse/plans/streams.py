@@ -12,11 +12,15 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from plantpulse.config import PipelineConfig, fresh_dir
-from plantpulse.operators import codec, kpis, quality
+from plantpulse.operators import codec, kpis, quality, recovery
 from plantpulse.schemas import CURATED_SCHEMA, READING_COLUMNS, READING_SCHEMA
 from plantpulse.sources.curated import compact, curated_table, read_curated, repair, replace_partitions
 from plantpulse.sources.tables import read_curated_table, read_messages, table_path
 from plantpulse.streaming import dq, jobs, replay
+from plantpulse.streaming.archive import archive_table
+from plantpulse.streaming.device_state import device_state, state_table
+from plantpulse.streaming.hourly import HourlyRuns
+from plantpulse.streaming.upsert import merge_kpis
 
 SOURCE = "sensor_messages"
 
@@ -135,6 +139,32 @@ def stream_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
+def topic_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """The source topic archived by hour of arrival, each record once."""
+    cfg = archive_config(spark, folder, "archive")
+    path = table_path(cfg.root, SOURCE)
+    _drain(jobs.start_archive(spark, cfg, path, available_now=True))
+    return archive_table(spark, path).read()
+
+
+def archive_hourly_run(spark: SparkSession, folder: str, hours_at_once: int = 12) -> DataFrame:
+    """KPIs that grow with the archive, some hours of arrival at a time."""
+    cfg = archive_config(spark, folder, "hourly")
+    path = table_path(cfg.root, SOURCE)
+    _drain(jobs.start_archive(spark, cfg, path, available_now=True))
+    runs = HourlyRuns(spark, archive_table(spark, path), cfg.root, cfg.window_seconds, cfg.thresholds)
+    while runs.run(hours_at_once):
+        pass
+    return runs.kpis()
+
+
+def stream_device_state(spark: SparkSession, folder: str) -> DataFrame:
+    """The latest known reading of each device after the whole archive."""
+    cfg = archive_config(spark, folder, "state")
+    _drain(jobs.start_device_state(spark, cfg, available_now=True))
+    return device_state(state_table(spark, f"{cfg.root}/device_state"), cfg.thresholds)
+
+
 def kpi_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """The upserted KPI table: every window with an on-time reading, open ones included."""
     cfg = archive_config(spark, folder, "upsert")
@@ -169,6 +199,42 @@ def curated_backfill(spark: SparkSession, folder: str, path: str | None = None)
     return curated_table(spark, path).added(replace_partitions(rows, path, "backfill"))
 
 
+def quarantine_reprocess(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Recover readings that were quarantined only for the form of their time. They are kept as a table of
+    their own, and their windows replace the old versions in the curated table at ``path``. Returns these
+    windows; a second run changes nothing."""
+    path = path or f"{fresh_dir(spark, 'recovered')}/curated"
+    readings = recovery.with_recovered_times(read_messages(spark, folder, SOURCE))
+    readings.where("recovered").drop("recovered").write.parquet(f"{fresh_dir(spark, 'recovered')}/readings")
+    return _merged(recovery.rebuilt_windows(readings, F.col("recovered"), "n_recovered"), path)
+
+
+def device_id_repair(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Give readings sent under a misspelt device id back to their motor. The misspelt ids are listed in a
+    table of their own and leave the curated table at ``path``, where the motors' windows are rebuilt.
+    Returns these windows; a second run changes nothing."""
+    path = path or f"{fresh_dir(spark, 'reassigned')}/curated"
+    readings = recovery.with_proper_ids(read_messages(spark, folder, SOURCE))
+    names = f"{fresh_dir(spark, 'reassigned')}/misspelt"
+    (readings.where("sent_as is not null").groupBy("sent_as", "device_id").agg(F.count(F.lit(1)).alias("n_readings"))
+     .write.parquet(names))
+    table = curated_table(spark, path)
+    misspelt = spark.read.parquet(names).select(F.col("sent_as").alias("device_id"))
+    if not table.read().join(misspelt, "device_id", "left_semi").isEmpty():
+        table.rewrite(lambda rows: rows.join(misspelt, "device_id", "left_anti"), "drop misspelt ids")
+    return _merged(recovery.rebuilt_windows(readings, F.col("sent_as").isNotNull(), "n_reassigned"), path)
+
+
+def _merged(windows: DataFrame, path: str) -> DataFrame:
+    """Write rebuilt windows once, and merge them into a curated table."""
+    spark = windows.sparkSession
+    result = f"{fresh_dir(spark, 'windows')}/rebuilt"
+    windows.write.parquet(result)
+    windows = spark.read.schema(windows.schema).parquet(result)
+    merge_kpis(spark, windows, path)
+    return windows
+
+
 def curated_repair(spark: SparkSession, folder: str) -> DataFrame:
     """The stored KPI table, taken over into a versioned one and repaired there: one row for each device
     window, in the partition where it belongs."""

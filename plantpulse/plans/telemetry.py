@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from plantpulse.config import Thresholds
-from plantpulse.operators import alerts, codec, kpis, quality, topic_health
-from plantpulse.sources.tables import read_messages
+from plantpulse.operators import alerts, codec, curated, kpis, quality, topic_health
+from plantpulse.sources.tables import read_curated_table, read_messages
 
 SOURCE = "sensor_messages"
 TH = Thresholds()
@@ -213,3 +213,12 @@ def dead_letter_rows(spark, folder):
 
 def device_line_mismatch(spark, folder):
     return kpis.device_line_mismatch(_clean(spark, folder))
+
+
+def device_temperature_drift(spark, folder):
+    """Daily mean temperatures against each device's stored history."""
+    return curated.temperature_drift(device_kpis_daily(spark, folder), read_curated_table(spark, folder))
+
+
+def schema_violations(spark, folder):
+    return quality.schema_violations(_messages(spark, folder))

@@ -25,6 +25,8 @@ from plantpulse.operators import alerts, codec, kpis, quality
 from plantpulse.sources.curated import curated_table
 from plantpulse.sources.topic import TopicSink, TopicSource, publish_stream, read_topic_stream
 from plantpulse.sources.versions import VersionedTable
+from plantpulse.streaming.archive import ArchiveWriter, archive_table
+from plantpulse.streaming.device_state import latest_readings, merge_state, state_table
 from plantpulse.streaming.dq import DQBackfillWriter, DQBatchWriter
 from plantpulse.streaming.replay import is_late, with_batch
 from plantpulse.streaming.upsert import UpsertBatchWriter, table_exists
@@ -37,23 +39,28 @@ def source_of(cfg: PipelineConfig) -> TopicSource:
         max_records_per_trigger=cfg.max_offsets_per_trigger, max_files_per_trigger=cfg.max_files_per_trigger)
 
 
+def start_time(cfg: PipelineConfig):
+    """The moment from which ``latest`` counts on an archive: as set, or now."""
+    return F.lit(cfg.started_at).cast("timestamp") if cfg.started_at else F.current_timestamp()
+
+
 def first_start(spark: SparkSession, cfg: PipelineConfig) -> int:
     """When the job first started, in microseconds; kept with the checkpoints, so that a restart goes on
     where the job stopped and doesn't skip what arrived in between."""
     path = f"{cfg.checkpoints}/started_at"
     if not table_exists(spark, f"{path}/_SUCCESS"):
-        start = F.lit(cfg.started_at).cast("timestamp") if cfg.started_at else F.current_timestamp()
-        spark.range(1).select(F.unix_micros(start).alias("micros")).write.mode("overwrite").parquet(path)
+        spark.range(1).select(F.unix_micros(start_time(cfg)).alias("micros")).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path).first().micros
 
 
-def source_records(spark: SparkSession, cfg: PipelineConfig) -> DataFrame:
+def source_records(spark: SparkSession, cfg: PipelineConfig, micros: int | None = None) -> DataFrame:
     """The source topic as a stream. Kafka itself knows its latest offsets; of an archive, ``latest``
-    takes the records that reached the topic after the job first started."""
+    takes the records that reached the topic after ``micros``, or after the job first started."""
     records = read_topic_stream(spark, source_of(cfg))
     if cfg.brokers or cfg.starting_offsets != "latest":
         return records
-    return records.where(F.col("timestamp") >= F.timestamp_micros(F.lit(first_start(spark, cfg))))
+    start = first_start(spark, cfg) if micros is None else micros
+    return records.where(F.col("timestamp") >= F.timestamp_micros(F.lit(start)))
 
 
 def alert_sink_of(cfg: PipelineConfig) -> TopicSink:
@@ -95,10 +102,32 @@ def start_curated(spark: SparkSession, cfg: PipelineConfig, available_now: bool
 
 def append_batches(table: VersionedTable):
     """A batch writer that adds each micro-batch to a table once, also if it is run again."""
-    def write(batch: DataFrame, epoch: int) -> None:
-        query = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        table.append(batch, "stream", (query, epoch))
-    return write
+    return lambda batch, epoch: table.append(batch, "stream", batch_name(batch, epoch))
+
+
+def batch_name(batch: DataFrame, epoch: int) -> tuple[str, int]:
+    """What a restart calls the same micro-batch again: the id that its query keeps in the checkpoint."""
+    return batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId"), epoch
+
+
+def start_archive(spark: SparkSession, cfg: PipelineConfig, path: str, available_now: bool = False) -> StreamingQuery:
+    """Store every record of the source topic once, by hour of arrival; see ``streaming.archive``."""
+    write = ArchiveWriter(archive_table(spark, path))
+    writer = (source_records(spark, cfg).writeStream
+              .foreachBatch(lambda batch, epoch: write(batch, batch_name(batch, epoch)))
+              .option("checkpointLocation", f"{cfg.checkpoints}/archive"))
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=cfg.trigger)
+    return writer.queryName("archive").start()
+
+
+def start_device_state(spark: SparkSession, cfg: PipelineConfig, available_now: bool = False) -> StreamingQuery:
+    """Keep ``<root>/device_state`` current: the latest clean reading of each device."""
+    table = state_table(spark, f"{cfg.root}/device_state")
+    latest = latest_readings(source_records(spark, cfg), cfg.thresholds)
+    writer = (latest.writeStream.foreachBatch(lambda batch, epoch: merge_state(table, batch, batch_name(batch, epoch)))
+              .option("checkpointLocation", f"{cfg.checkpoints}/device_state"))
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=cfg.trigger)
+    return writer.queryName("device_state").start()
 
 
 def start_upsert(spark: SparkSession, cfg: PipelineConfig, available_now: bool = False,
@@ -188,7 +217,9 @@ def run_pipeline(spark: SparkSession, cfg: PipelineConfig, available_now: bool =
 
 
 def tail(spark: SparkSession, cfg: PipelineConfig, num_rows: int = 5, available_now: bool = False) -> StreamingQuery:
-    """Print each new micro-batch's decoded key and value, ``num_rows`` rows per batch."""
-    records = source_records(spark, cfg)
+    """Print each new micro-batch's decoded key and value, ``num_rows`` rows per batch. From ``latest``,
+    that is what arrives from now on, whenever the job itself started."""
+    now = spark.range(1).select(F.unix_micros(start_time(cfg))).first()[0]
+    records = source_records(spark, cfg, now)
     writer = codec.decode_envelope(records).writeStream.foreachBatch(show_rows(num_rows)).queryName("tail")
     return (writer.trigger(availableNow=True) if available_now else writer).start()
