@@ -8,14 +8,17 @@ places as the texts were edited. The fingerprint samples one bit at each of 512
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from plantpulse.config import work_root
 from plantpulse.llm.batches import text_slices
 
 BITS = 512
@@ -164,3 +167,69 @@ def find_similar(queries: DataFrame, prints: DataFrame, least: float = 0.75) ->
     like = likeness(F.col("query_fingerprint"), F.col("fingerprint"))
     return (pairs.withColumn("likeness", like).where(F.col("likeness") >= least)
             .drop("band").distinct())
+
+
+def compare_in_order(docs: DataFrame, edit: Callable[[str, str], str]) -> DataFrame:
+    """Fingerprints of each text, of the next one and of a text made from both, to see what edits and
+    neighbours do to them.
+
+    ``docs`` (``doc_id``, ``text``) are taken by descending id, equal ids by their text; the first
+    document follows the last. ``edit`` gets a text and the next one. A null text is an empty one. Returns
+    one row per input row: ``doc_id``, ``n_chars``, ``edited_sha256``, ``fingerprint``,
+    ``edited_fingerprint`` and ``next_fingerprint``.
+
+    Texts go through one range shuffle, after which the next document is the next row. Only the first
+    and last row of each range are looked at again.
+    """
+    work_root(docs.sparkSession)
+    found = "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, next_fingerprint string"
+    ordered = (docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+               .repartitionByRange(F.desc("doc_id"), "text").sortWithinPartitions(F.desc("doc_id"), "text"))
+
+    def row(doc_id: int | None, text: str, own: str, edited: str | None, changed: str | None, following: str | None) -> tuple:
+        digest = None if edited is None else sha256(edited.encode()).hexdigest()
+        return doc_id, len(text), digest, own, changed, following
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, last, first = TaskContext.get().partitionId(), None, True
+        for rows in text_slices(batches, max_bytes=SLICE_BYTES):
+            ids, texts = rows.column("doc_id").to_pylist(), rows.column("text").to_pylist()
+            if last:
+                ids, texts = [last[0], *ids], [last[1], *texts]
+            edited = [edit(a, b) for a, b in zip(texts, texts[1:])]
+            own = ([last[2]] if last else []) + fingerprints(texts[1:] if last else texts)
+            changed = fingerprints(edited)
+            out = [(*row(*values), part, None) for values in zip(ids, texts, own, edited, changed, own[1:])]
+            if first:
+                yield as_batch([(*row(ids[0], texts[0], own[0], None, None, None), part, "first:" + texts[0])])
+            last, first = (ids[-1], texts[-1], own[-1]), False
+            yield as_batch(out)
+        if last:
+            yield as_batch([(*row(*last, None, None, None), part, "last:" + last[1])])
+
+    def as_batch(rows: list[tuple]) -> pa.RecordBatch:
+        columns = list(zip(*rows)) or [()] * len(kinds)
+        return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds.values())], list(kinds))
+
+    kinds = {name: pa.int64() if kind == "long" else pa.string() for name, kind in (
+        c.split() for c in (found + ", part long, edge string").split(", "))}
+    compared = ordered.mapInArrow(run, found + ", part long, edge string").checkpoint()
+
+    # Two rows for each range, so they can be put in order by one task.
+    edges = compared.where("edge is not null").withColumns({
+        "is_last": F.col("edge").startswith("last:"), "text": F.expr("substring(edge, instr(edge, ':') + 1)")})
+    order = Window.orderBy("part", "is_last")
+    start = Window.orderBy("part", "is_last").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    pairs = edges.withColumns({
+        f"next_{c}": F.coalesce(F.lead(c).over(order), F.first(c).over(start)) for c in ("text", "fingerprint")
+    }).where("is_last").select("doc_id", "text", "fingerprint", "next_text", F.col("next_fingerprint").alias("next_print"))
+
+    def close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in text_slices(batches):
+            ids, texts, own, following, prints = (column.to_pylist() for column in rows.columns)
+            edited = [edit(a, b) for a, b in zip(texts, following)]
+            yield as_batch([(*row(*values), 0, None) for values in zip(
+                ids, texts, own, edited, fingerprints(edited), prints)])
+
+    closed = pairs.mapInArrow(close, found + ", part long, edge string")
+    return compared.where("edge is null").union(closed).drop("part", "edge")
