@@ -56,22 +56,36 @@ APART_WORDS = frozenset(
 NAMES = re.compile(r"(?<![\w-])(class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.IGNORECASE)
 # Only of these does an id say what they are for. Others often have one made from a heading.
 IDENTIFIED = frozenset("center details div dl fieldset ol table ul".split())
-HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none", re.IGNORECASE)
+VALUES = re.compile(r"([^\s=\"'/>]+)(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+))?")
+MAY_HIDE = re.compile("hidden|display", re.IGNORECASE)
+NOT_SHOWN = re.compile(r"display\s*:\s*none", re.IGNORECASE)
+# Headings may be the same in all articles of a host, such as those of recipes.
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6 dt th".split())
+TITLE = re.compile(r"<h1\b", re.IGNORECASE)
 WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # Text of the template is on so many different pages, and on this share of those that could have it.
 SAME_PAGES = 5
 SAME_SHARE = 0.9
-# A part beside the article is on so many different pages too, and on this share of all.
+# A part beside the article is on this share of all pages.
 SIDE_SHARE = 0.5
-# The pages of a large host are dealt out by this many values.
-DEALT = 64
+# The pages of a large host are dealt out by this many values, and their texts are joined by so many.
+DEALT, COPIES = 64, 16
 
 
 def is_apart(name: str, attributes: str, inside_article: bool) -> bool:
     """Does the element surely hold something other than the article?"""
     if name in APART or (name == "header" and not inside_article):
         return True
-    return bool(attributes and name not in WHOLE and HIDDEN.search(attributes))
+    return name not in WHOLE and is_hidden(attributes)
+
+
+def is_hidden(attributes: str) -> bool:
+    """Does an attribute of its own, a class or a style keep the element from being shown?"""
+    if not (attributes and MAY_HIDE.search(attributes)):
+        return False
+    values = {name.lower(): value.strip("\"'").lower() for name, value in VALUES.findall(attributes)}
+    return ("hidden" in values or "hidden" in values.get("class", "").split()
+            or bool(NOT_SHOWN.search(values.get("style", ""))))
 
 
 def side_name(name: str, attributes: str) -> str:
@@ -86,14 +100,35 @@ def side_name(name: str, attributes: str) -> str:
 
 
 def blocks(page: str, sides: set[str] | None = None,
-           named: set[str] | None = None) -> Iterator[tuple[str, str]]:
+           named: set[str] | None = None) -> list[tuple[str, str]]:
+    """The text blocks of a page without those apart from the article, see :func:`parse`. An element
+    that holds most of the text is never left out for what it is or is called if its absence leaves
+    nothing, or takes away the page's only title."""
+    whole: set[int] = set()
+    while True:
+        left_out: dict[int, list[int]] = {}
+        found = list(parse(page, whole, left_out, sides, named))
+        if not left_out:
+            return found
+        start, (end, size) = max(left_out.items(), key=lambda item: item[1][1])
+        others = sum(len(text) for _, text in found) + sum(n for _, n in left_out.values()) - size
+        title = TITLE.search(page, start, end)
+        lost = title and not (TITLE.search(page, 0, start) or TITLE.search(page, end))
+        if size <= others or (found and not lost):
+            return found
+        whole.add(start)
+
+
+def parse(page: str, whole: set[int], left_out: dict[int, list[int]], sides: set[str] | None,
+          named: set[str] | None) -> Iterator[tuple[str, str]]:
     """The text blocks of a page that may belong to its article, each with the path of the elements
     around it. Inline elements are no part of a path. Missing end tags are made up for.
 
     Elements with a :func:`side_name` are left out if it is in ``sides``, or all of them without
-    ``sides``. An empty name in ``sides`` stands for all outside an article element. The names are
-    added to ``named``.
+    ``sides``. The names are added to ``named``. Elements that begin at a place in ``whole`` are not left
+    out. Where others begin, ``left_out`` gets their end and how much text they hold.
     """
+    begun = 0  # where the outermost element begins that is being left out
     stack: list[tuple[str, bool]] = []  # element, and is it or one around it apart from the article
     pieces: list[str] = []
 
@@ -112,19 +147,28 @@ def blocks(page: str, sides: set[str] | None = None,
             if stack[i][0] in ("ul", "ol", "dl", "table", "article", "body", "div", "section"):
                 return
 
-    def apart(name: str, attributes: str) -> bool:
+    def apart(name: str, attributes: str, start: int) -> bool:
+        nonlocal begun
         inside = any(n in ("article", "main") for n, _ in stack)
-        if is_apart(name, attributes, inside):
+        found = is_apart(name, attributes, inside)
+        if not found:
+            side = side_name(name, attributes)
+            if side and named is not None:
+                named.add(side)
+            found = bool(side) and (sides is None or side in sides)
+        if found and start not in whole:
+            begun = start
             return True
-        side = side_name(name, attributes)
-        if side and named is not None:
-            named.add(side)
-        return bool(side) and (sides is None or side in sides or ("" in sides and not inside))
+        return False
 
     at = 0
     for token in TOKENS.finditer(page):
         if not (stack and stack[-1][1]):
             pieces.append(page[at:token.start()])
+        elif token.start() > at:
+            hidden = left_out.setdefault(begun, [0, 0])
+            hidden[0] = token.start()
+            hidden[1] += len(page[at:token.start()].strip())
         at = token.end()
         name = (token["name"] or "").lower()
         if name in SPACES:
@@ -136,7 +180,7 @@ def blocks(page: str, sides: set[str] | None = None,
             elif name and name not in VOID:
                 # Of inline elements, only those apart from the article are followed to their end.
                 around = stack[-1] if stack else ("", False)
-                if name == around[0] if around[1] else apart(name, token["attributes"]):
+                if name == around[0] if around[1] else apart(name, token["attributes"], token.start()):
                     stack.append((name, True))
             continue
         yield from flush()
@@ -147,7 +191,7 @@ def blocks(page: str, sides: set[str] | None = None,
         elif name not in VOID:
             if name in CLOSES:
                 close(CLOSES[name])
-            stack.append((name, bool(stack and stack[-1][1]) or apart(name, token["attributes"])))
+            stack.append((name, bool(stack and stack[-1][1]) or apart(name, token["attributes"], token.start())))
     if not (stack and stack[-1][1]):
         pieces.append(page[at:])
     yield from flush()
@@ -242,9 +286,7 @@ def join_parts(rows: pd.DataFrame) -> pd.DataFrame:
     """The wrapper of one host from the counts of its parts, with fixed texts in no order."""
     is_side = rows["path"].str.startswith("<")
     total = rows.loc[rows["path"] == "/", "pages"].iloc[0]
-    sides = rows.loc[is_side & (rows["pages"] >= max(SAME_PAGES, SIDE_SHARE * total)), "path"].str[1:]
-    # Too few pages show nothing, so there the names decide, but not in an article.
-    sides = sides.tolist() if total >= SAME_PAGES else [""]
+    sides = rows.loc[is_side & (rows["pages"] >= SIDE_SHARE * total), "path"].str[1:].tolist()
     rows = rows[~is_side]
     is_text, is_element = rows["mark"] >= 0, rows["path"].str.endswith("/")
     wholes = rows[~is_text].set_index("path")
@@ -261,6 +303,8 @@ def join_parts(rows: pd.DataFrame) -> pd.DataFrame:
     texts = rows[is_text]
     for path, mark, pages, chars in zip(texts["path"], texts["mark"], texts["pages"], texts["chars"]):
         whole = region if region and (path + "/").startswith(region) else path
+        if path.rpartition("/")[2] in HEADINGS:
+            continue
         if pages >= SAME_SHARE * wholes.at[whole, "pages"]:
             found.setdefault(whole, []).append((mark, chars))
     same = []
@@ -292,7 +336,7 @@ def join_sequences(rows: pd.DataFrame) -> pd.DataFrame:
 def main_text(page: str, region: str, sides: set[str], fixed: list[int]) -> str:
     """The blocks of a page in the region of its wrapper, or all if it has none there, without those
     that the wrapper has at the same point."""
-    found = list(blocks(page, sides))
+    found = blocks(page, sides)
     found = [b for b in found if region and (b[0] + "/").startswith(region + "/")] or found
     if fixed:
         marks, known = [mark_of(*b) for b in found], set(fixed)
@@ -315,8 +359,10 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     """
     wrappers = infer_wrappers(pages).select("host", "region", "sides", "fixed")
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), "^[^/]*//([^/]*)", 1))
-    rows = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"),
-                        host.alias("host")).join(wrappers, "host", "left")
+    copies = wrappers.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(COPIES - 1))))
+    rows = (pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"), host.alias("host"))
+            .withColumn("copy", F.pmod(F.xxhash64("page_id", "url"), F.lit(COPIES)).cast("int"))
+            .join(copies, ["host", "copy"], "left"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, "html"):

@@ -80,18 +80,18 @@ def trigram_scores(profiles: LanguageProfiles) -> np.ndarray:
     for a in range(SYMBOLS):
         for i, prototype in enumerate(prototypes):
             scores[a, :, :, i] = (second * first[a] * prototype) @ third.T
-    return scores.reshape(-1, len(prototypes))
+    return scores.reshape(SYMBOLS ** 3, len(prototypes))
 
 
 def learn_languages(examples: DataFrame, per_language: int = 5000) -> LanguageProfiles:
     """Profiles from rows with ``doc_id``, ``text`` and ``lang``; rows without a language or text
     are left out. At most about ``per_language`` whole texts of each language are read, chosen by a
-    hash of ``doc_id``. Raises ``ValueError`` if there is no example.
+    hash of ``doc_id``. Without any example, no language is known.
     """
     examples = examples.select("doc_id", "text", "lang").dropna(subset=["text", "lang"])
     sizes = {r["lang"]: r["count"] for r in examples.groupBy("lang").count().collect()}
     if not sizes:
-        raise ValueError("no text with a language to learn from")
+        return LanguageProfiles((), b"")
     share = F.create_map(*(F.lit(x) for lang, n in sizes.items()
                            for x in (lang, min(1.0, per_language / n))))
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) / (1 << 20)
@@ -123,7 +123,8 @@ def identify_languages(docs: DataFrame, profiles: LanguageProfiles, *keep: str)
 
     Returns one row per input row: ``doc_id``, the columns named in ``keep``, ``lang_pred`` and
     ``score``, the cosine with that language's prototype (0 where it is negative). A text without
-    any letter, an empty or a null one is ``und`` with score 0. Equal cosines go to the language
+    any letter, an empty or a null one is ``und`` with score 0, as are all without profiles. A column of
+    ``docs`` named like a new one can't be kept. Equal cosines go to the language
     that comes first in order. A kept ``text`` is empty where it was null.
     """
     kept = docs.select(*dict.fromkeys(["doc_id", *keep])).schema
@@ -135,7 +136,7 @@ def identify_languages(docs: DataFrame, profiles: LanguageProfiles, *keep: str)
             names, cosines = [], []
             for text in rows.column("text").to_pylist():
                 seen, counts = np.unique(trigrams(text), return_counts=True)
-                if not len(seen):
+                if not (len(seen) and profiles.languages):
                     names.append(UNKNOWN)
                     cosines.append(0.0)
                     continue

@@ -48,14 +48,15 @@ def signature(shingles: np.ndarray) -> np.ndarray:
 
 
 def sketch(docs: DataFrame, words: int) -> DataFrame:
-    """``doc_id``, ``n_shingles``, a digest of the shingle set (null if empty) and its signature."""
+    """``doc_id``, ``text_key``, ``n_shingles``, a digest of the shingle set (null if empty) and its
+    signature."""
     def per_slice():
         def run(rows: pa.RecordBatch) -> pa.RecordBatch:
             texts = [t.encode() for t in rows.column("text").to_pylist()]
             sets = shingle_sets(texts, words)
             signatures = np.concatenate([np.empty(0, np.int32), *(signature(s) for s in sets)])
             return pa.RecordBatch.from_pydict({
-                "doc_id": rows.column("doc_id"),
+                "doc_id": rows.column("doc_id"), "text_key": rows.column("text_key"),
                 "n_shingles": pa.array(map(len, sets), pa.int64()),
                 "set_key": pa.array([blake2b(s.tobytes(), digest_size=16).digest() if len(s)
                                      else None for s in sets], pa.binary()),
@@ -63,8 +64,8 @@ def sketch(docs: DataFrame, words: int) -> DataFrame:
                     np.arange(len(sets) + 1, dtype=np.int32) * COORDINATES, signatures)})
         return run
 
-    return map_texts(docs, per_slice, "doc_id long, n_shingles long, set_key binary, "
-                     "signature array<int>", "doc_id")
+    return map_texts(docs, per_slice, "doc_id long, text_key long, n_shingles long, set_key binary, "
+                     "signature array<int>", "doc_id", "text_key")
 
 
 def rare_postings(sets: DataFrame, threshold: float) -> DataFrame:
@@ -85,14 +86,16 @@ def rare_postings(sets: DataFrame, threshold: float) -> DataFrame:
             .select("id", "common", "list.place", "list.value"))
 
 
-def compare_with_hubs(stars: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Compare the full sets of rows (``hub``, ``id``, ``members``).
+def compare_with_hubs(stars: DataFrame, sets: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """Compare the full sets of rows (``hub``, ``id``, ``members``). ``sets`` tells which text of an
+    ``id`` is meant.
 
     Returns them with ``size``, ``linked`` and, where the hub has several members, the shingles that
     only one of the two sets has (``apart``).
     """
-    ids = stars.select("id").union(stars.select("hub")).distinct()
-    texts = (docs.select(F.col("doc_id").alias("id"), "text").join(ids, "id").checkpoint())
+    ids = stars.select("id").union(stars.select("hub")).distinct().join(sets.select("id", "text_key"), "id")
+    texts = (docs.select(F.col("doc_id").alias("id"), "text_key", F.coalesce("text", F.lit("")).alias("text"))
+             .join(ids, ["id", "text_key"]).drop("text_key").checkpoint())
     pairs = (stars.join(texts, "id").join(
         texts.select(F.col("id").alias("hub"), F.col("text").alias("hub_text")), "hub"))
 
@@ -191,25 +194,30 @@ def group_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) ->
     sets' intersection is at least ``percent`` % of the union. Returns one row per input row:
     ``doc_id``, ``n_shingles``, ``component_id`` (the smallest ``doc_id`` that links lead to) and
     ``kept`` (it is that one). A null text, an empty one or one without words is linked with
-    nothing. Rows that repeat a ``doc_id`` count as one document; a row without one stays alone.
+    nothing, and a row without a ``doc_id`` stays alone. If rows with different texts repeat a ``doc_id``,
+    one of these texts is linked for it, and the others only with documents that have the same set.
+    ``text_key``, a hash of the text, tells such rows apart.
     """
     work_root(docs.sparkSession)
-    docs = docs.select("doc_id", "text")
+    docs = docs.select("doc_id", "text", F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_key"))
     sketches = sketch(docs, words).checkpoint()
-    sets = (sketches.where("set_key is not null and doc_id is not null").groupBy("set_key")
-            .agg(F.min("doc_id").alias("id"), F.first("signature").alias("signature"))).checkpoint()
+    one = F.min(F.struct("set_key", "text_key", "signature"))
+    sets = (sketches.where("set_key is not null and doc_id is not null")
+            .groupBy("doc_id").agg(one.alias("one")).select("doc_id", "one.*").groupBy("set_key")
+            .agg(F.min(F.struct("doc_id", "text_key")).alias("first"), F.first("signature").alias("signature"))
+            .select("set_key", F.col("first.doc_id").alias("id"), "first.text_key", "signature")).checkpoint()
     lists = rare_postings(sets, percent / 100).checkpoint()
     hubs = lists.groupBy("place", "value").agg(
         F.max(F.struct("common", -F.col("id"))).alias("hub"))
     stars = (lists.join(hubs, ["place", "value"])
              .select((-F.col("hub.col2")).alias("hub"), "id").where("hub != id").distinct())
     stars = stars.join(stars.groupBy("hub").agg(F.count("*").alias("members")), "hub").checkpoint()
-    compared = compare_with_hubs(stars, docs, words, percent).checkpoint()
+    compared = compare_with_hubs(stars, sets, docs, words, percent).checkpoint()
     links = compared.where("linked").select(F.col("hub").alias("a"), F.col("id").alias("b"))
     components = connected_components(links.union(compare_members(compared, percent)))
     groups = sets.join(components, sets["id"] == components["node"], "left").select(
         "set_key", F.coalesce("component", "id").alias("component"))
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id"))
     return (sketches.drop("signature").join(groups, "set_key", "left")
-            .select("doc_id", "n_shingles", component.alias("component_id"))
-            .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
+            .select("doc_id", "n_shingles", component.alias("component_id"),
+                    F.col("doc_id").eqNullSafe(component).alias("kept"), "text_key"))

@@ -126,7 +126,8 @@ def learn_toxicity(labelled: DataFrame, categories: Sequence[str],
     About ``examples`` whole texts are learned from on the driver. Each combination of categories
     gives equally many, as far as it has them, so that rare ones are learned too; the constants make
     up for that. Which texts they are is chosen by a hash of ``doc_id``.
-    Rows without a text or with a null category are left out. Raises ``ValueError`` without any.
+    Rows without a text or with a null category are left out. Without any, all
+    probabilities are near 0.
     """
     # One condition over all columns would take every text through a join before it is dropped.
     labelled = (labelled.select("doc_id", "text", *categories).dropna(subset=list(categories))
@@ -135,7 +136,8 @@ def learn_toxicity(labelled: DataFrame, categories: Sequence[str],
     sizes = {tuple(row[:-1]): row[-1]
              for row in labelled.groupBy(*values).agg(F.count("*")).collect()}
     if not sizes:
-        raise ValueError("no labelled text to learn from")
+        return [Category(name, np.zeros(FEATURES, np.float32), np.zeros(i), -10.0)
+                for i, name in enumerate(categories)]
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) / (1 << 20)
     taken = shares(sizes, examples)
     share = F.coalesce(*(F.when(reduce(and_, map(eq, values, group)), F.lit(part))

@@ -158,8 +158,7 @@ def test_languages_of_held_out_texts(spark):
     found = {r.doc_id: r for r in identify_languages(docs, profiles).collect()}
     assert all(found[i].lang_pred == ("y" if i % 2 else "x") for i in range(100, 200))
     assert all(found[i].lang_pred == "und" and found[i].score == 0 for i in range(200, 203))
-    with pytest.raises(ValueError):
-        learn_languages(docs.where("lang is null"))
+    assert learn_languages(docs.where("lang is null")).languages == ()
 
 
 def test_fingerprints_follow_edits(spark):
