@@ -5,12 +5,12 @@ Every stage takes ``(spark, docs, sf_dir)``, where ``docs`` has the columns of `
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantpulse.config import fresh_dir
 from plantpulse.llm.bpe import encode_documents
-from plantpulse.llm.exact_dedup import find_copies
+from plantpulse.llm.exact_dedup import find_copies, normalised_digest
 from plantpulse.llm.language import UNKNOWN, identify_languages, learn_languages
 from plantpulse.llm.mixing import mix_sources
 from plantpulse.llm.near_dedup import group_near_duplicates
@@ -31,20 +31,23 @@ def set_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
         COLUMNS)
 
 
-def without(docs: DataFrame, marked: DataFrame) -> DataFrame:
-    """``docs`` but for those that ``marked`` doesn't keep; rows without a ``doc_id`` stay."""
-    dropped = marked.where("not kept").select("doc_id").distinct()
-    return docs.select(COLUMNS).join(dropped, "doc_id", "left_anti").select(COLUMNS)
+def without(docs: DataFrame, marked: DataFrame, key: Column) -> DataFrame:
+    """``docs`` but for those that ``marked`` doesn't keep; rows without a ``doc_id`` stay. As rows with
+    different texts may repeat a ``doc_id``, they are told apart by ``key``, which both tables have."""
+    dropped = marked.where("not kept").select("doc_id", "key").distinct()
+    return docs.select(*COLUMNS, key.alias("key")).join(dropped, ["doc_id", "key"], "left_anti")
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of equal texts."""
-    return without(docs, find_copies(docs))
+    """Keep one document of each group of equal texts, and one row of those that repeat it."""
+    copies = find_copies(docs).withColumn("key", F.unhex("text_sha256"))
+    return without(docs, copies, normalised_digest(F.col("text"))).dropDuplicates(["doc_id", "key"]).select(COLUMNS)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near-duplicates."""
-    return without(docs, group_near_duplicates(docs))
+    groups = group_near_duplicates(docs).withColumnRenamed("text_key", "key")
+    return without(docs, groups, F.xxhash64(F.coalesce("text", F.lit("")))).select(COLUMNS)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
