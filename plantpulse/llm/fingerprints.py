@@ -184,7 +184,7 @@ def compare_in_order(docs: DataFrame, edit: Callable[[str, str], str]) -> DataFr
     work_root(docs.sparkSession)
     found = "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, next_fingerprint string"
     ordered = (docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-               .repartitionByRange(F.desc("doc_id"), "text").sortWithinPartitions(F.desc("doc_id"), "text"))
+               .repartitionByRange(F.desc("doc_id")).sortWithinPartitions(F.desc("doc_id"), "text"))
 
     def row(doc_id: int | None, text: str, own: str, edited: str | None, changed: str | None, following: str | None) -> tuple:
         digest = None if edited is None else sha256(edited.encode()).hexdigest()
