@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plantpulse.config import work_root
+from plantpulse.config import fresh_dir, work_root
 from plantpulse.llm.batches import text_slices
 
 # Elements that end the paragraph before them.
@@ -357,7 +357,10 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     blocks stand on lines of their own. A null or empty page has an empty text. Pages without a
     host in their ``url`` share one wrapper.
     """
-    wrappers = infer_wrappers(pages).select("host", "region", "sides", "fixed")
+    # Spark knows the size of a stored table. It sends a small one to all tasks, so that no page is shuffled.
+    path = fresh_dir(pages.sparkSession, "wrappers")
+    infer_wrappers(pages).select("host", "region", "sides", "fixed").write.parquet(path)
+    wrappers = pages.sparkSession.read.parquet(path)
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), "^[^/]*//([^/]*)", 1))
     copies = wrappers.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(COPIES - 1))))
     rows = (pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"), host.alias("host"))
