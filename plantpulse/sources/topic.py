@@ -60,7 +60,8 @@ def streamable_path(spark: SparkSession, path: str) -> str:
 
 
 def read_topic_stream(spark: SparkSession, src: TopicSource) -> DataFrame:
-    """The topic as a streaming DataFrame of records. An archive is read from its beginning."""
+    """The topic as a streaming DataFrame of records. ``starting_offsets`` apply to Kafka; of an archive,
+    all records are read."""
     if src.brokers:
         return spark.readStream.format("kafka").options(**src.kafka_options(streaming=True)).load()
     if not src.archive:
