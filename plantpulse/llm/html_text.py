@@ -66,6 +66,7 @@ WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # Text of the template is on so many different pages, and on this share of those that could have it.
 SAME_PAGES = 5
 SAME_SHARE = 0.9
+INSIDE = "in an article: "  # before names of parts that are left out there too
 # A part beside the article is on this share of all pages.
 SIDE_SHARE = 0.5
 # The pages of a large host are dealt out by this many values, and their texts are joined by so many.
@@ -125,7 +126,7 @@ def parse(page: str, whole: set[int], left_out: dict[int, list[int]], sides: set
     around it. Inline elements are no part of a path. Missing end tags are made up for.
 
     Elements with a :func:`side_name` are left out if it is in ``sides``, or all of them without
-    ``sides``. The names are added to ``named``. Elements that begin at a place in ``whole`` are not left
+    ``sides``; in an article element, if it is there after ``INSIDE``. The names are added to ``named``. Elements that begin at a place in ``whole`` are not left
     out. Where others begin, ``left_out`` gets their end and how much text they hold.
     """
     begun = 0  # where the outermost element begins that is being left out
@@ -155,7 +156,7 @@ def parse(page: str, whole: set[int], left_out: dict[int, list[int]], sides: set
             side = side_name(name, attributes)
             if side and named is not None:
                 named.add(side)
-            found = bool(side) and (sides is None or side in sides)
+            found = bool(side) and (sides is None or (INSIDE * inside + side) in sides)
         if found and start not in whole:
             begun = start
             return True
@@ -286,7 +287,9 @@ def join_parts(rows: pd.DataFrame) -> pd.DataFrame:
     """The wrapper of one host from the counts of its parts, with fixed texts in no order."""
     is_side = rows["path"].str.startswith("<")
     total = rows.loc[rows["path"] == "/", "pages"].iloc[0]
-    sides = rows.loc[is_side & (rows["pages"] >= SIDE_SHARE * total), "path"].str[1:].tolist()
+    often = rows[is_side & (rows["pages"] >= SIDE_SHARE * total)]
+    # In an article, a name that only a few pages have shows nothing.
+    sides = [*often["path"].str[1:], *(INSIDE + often.loc[often["pages"] >= SAME_PAGES, "path"].str[1:])]
     rows = rows[~is_side]
     is_text, is_element = rows["mark"] >= 0, rows["path"].str.endswith("/")
     wholes = rows[~is_text].set_index("path")
