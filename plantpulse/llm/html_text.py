@@ -1,9 +1,9 @@
 """Main text of web pages, by wrappers that are inferred from the pages of each host.
 
-A wrapper describes what the pages of a host have in common. Their text blocks are aligned in order:
-text that (nearly) all pages have at the same point belongs to the template, and what differs
-between two such points is a slot. The wrapper also tells in which element the article lies, so that
-text around it is left out, and which elements are optional or repeated.
+A wrapper describes what the pages of a host have in common: an expression of constants and slots, to
+which the text blocks of all pages are aligned in order. Constants are text of the template, and what
+fills the slots is a page's own. The wrapper also tells in which element the article lies, so that
+text around it is left out.
 """
 
 from __future__ import annotations
@@ -11,17 +11,16 @@ from __future__ import annotations
 import html
 import re
 from collections.abc import Iterator
-from difflib import SequenceMatcher
 
-import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plantpulse.config import fresh_dir, work_root
 from plantpulse.llm.batches import text_slices
+from plantpulse.llm.expressions import infer_expressions, matches, written
 
 # Elements that end the paragraph before them.
 BLOCKS = frozenset(
@@ -223,68 +222,69 @@ def outline(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows in text_slices(batches, "html"):
         hosts, keys, marks, ends, parts, part_ends = [], [], [], [0], [], [0]
         for url, page in zip(rows.column("url").to_pylist(), rows.column("html").to_pylist()):
-            texts: dict[tuple[str, int], int] = {}
-            wholes = {("/", -1): [0, 0]}
+            sizes = {("/", -1): 0}
             start, named = len(marks), set()
             for path, text in blocks(page, named=named):
                 marks.append(mark_of(path, text))
-                texts[path, marks[-1]] = len(text)
+                sizes[path, marks[-1]] = len(text)
                 article = article_of(path)
                 for whole in (path, "/", *([article + "/"] if article else [])):
-                    sums = wholes.setdefault((whole, -1), [0, 0])
-                    sums[0] += 1
-                    sums[1] += len(text)
-            parts += [(*part, 0, chars) for part, chars in texts.items()]
-            parts += [(*part, int(n > 1), chars) for part, (n, chars) in wholes.items()]
-            parts += [("<" + name, -1, 0, 0) for name in named]
+                    sizes[whole, -1] = sizes.get((whole, -1), 0) + len(text)
+            parts += [(*part, chars) for part, chars in sizes.items()]
+            parts += [("<" + name, -1, 0) for name in named]
             hosts.append(host_of(url))
             keys.append(mark_of("\n".join(sorted(named)), repr(marks[start:])))
             ends.append(len(marks))
             part_ends.append(len(parts))
-        columns = list(zip(*parts)) or [()] * 4
-        kinds = [pa.string(), pa.int64(), pa.int64(), pa.int64()]
+        columns = list(zip(*parts)) or [()] * 3
+        kinds = [pa.string(), pa.int64(), pa.int64()]
         yield pa.RecordBatch.from_pydict({
             "host": pa.array(hosts, pa.string()), "key": pa.array(keys, pa.int64()),
             "marks": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(marks, pa.int64())),
             "parts": pa.ListArray.from_arrays(pa.array(part_ends, pa.int32()), pa.StructArray.from_arrays(
-                [pa.array(c, k) for c, k in zip(columns, kinds)], ["path", "mark", "repeated", "chars"]))})
+                [pa.array(c, k) for c, k in zip(columns, kinds)], ["path", "mark", "chars"]))})
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
     """One wrapper for each host of ``pages`` (``url``, ``html``).
 
-    Returns ``host``; ``wrapper``, the paths that hold text, marked ``?`` where some pages lack
-    them, ``+`` where they are repeated and ``*`` for both; ``region``, the element in which the
-    article lies; ``sides``, the names of parts beside the article; and ``fixed``, the marks of the
-    template's texts in their order. All pages count, equal ones once. Both the counts and the sequences of fixed texts are summed up in each task
-    first, so that a host's last step gets only what differs.
+    Returns ``host``; ``region``, the element in which the article lies; ``sides``, the names of parts
+    beside the article; ``wrapper``, the expression that the host's pages follow (see
+    :mod:`plantpulse.llm.expressions`); and ``fixed``, the marks of its constants in their order. All
+    pages count, equal ones once. Text is a constant if nearly all pages have it that could.
     """
     work_root(pages.sparkSession)
     outlines = (pages.select("url", F.coalesce("html", F.lit("")).alias("html"))
                 .mapInArrow(outline, "host string, key long, marks array<long>, parts array<struct<"
-                            "path: string, mark: long, repeated: long, chars: long>>")
+                            "path: string, mark: long, chars: long>>")
                 .dropDuplicates(["host", "key"]).checkpoint())
-    parts = (outlines.select("host", F.explode("parts").alias("part")).select("host", "part.*")
-             .groupBy("host", "path", "mark")
-             .agg(F.count("*").alias("pages"), F.sum("repeated").alias("repeated"),
-                  F.sum("chars").alias("chars"))
-             .where((F.col("mark") < 0) | (F.col("pages") >= SAME_PAGES)))
-    wrappers = parts.groupBy("host").applyInPandas(
-        join_parts, "host string, wrapper string, region string, sides array<string>, "
-        "same array<long>").checkpoint()
+    parts = outlines.select("host", F.explode("parts").alias("part")).select("host", "part.*")
+
+    def counted(kept: Column) -> DataFrame:
+        return (parts.where(kept).groupBy("host", "path", "mark")
+                .agg(F.count("*").alias("pages"), F.sum("chars").alias("chars")))
+
+    wholes = counted(F.col("mark") < 0)
+    # No more than a few texts of each path are on so many of the pages that have the path.
+    texts = (counted(F.col("mark") >= 0).where(F.col("pages") >= SAME_PAGES)
+             .join(wholes.select("host", "path", F.col("pages").alias("possible")), ["host", "path"])
+             .where(F.col("pages") >= SAME_SHARE * F.col("possible")).drop("possible"))
+    wrappers = wholes.unionByName(texts).groupBy("host").applyInPandas(
+        join_parts, "host string, region string, sides array<string>, same array<long>").checkpoint()
 
     every = F.explode(F.sequence(F.lit(0), F.lit(DEALT - 1))).alias("dealt")
     same = wrappers.where(F.size("same") > 0).select("host", "same", every)
-    sequences = (outlines.select("host", "marks", F.pmod("key", F.lit(DEALT)).cast("int").alias("dealt"))
-                 .join(same, ["host", "dealt"])
-                 .select("host", F.filter("marks", lambda m: F.array_contains("same", m)).alias("marks"))
-                 .groupBy("host", "marks").agg(F.count("*").alias("pages")))
-    fixed = sequences.groupBy("host").applyInPandas(join_sequences, "host string, fixed array<long>")
-    return wrappers.drop("same").join(fixed, "host", "left")
+    streams = (outlines.select("host", "key", "marks", F.filter("parts", lambda p: p["mark"] >= 0).alias("texts"),
+                               F.pmod("key", F.lit(DEALT)).cast("int").alias("dealt"))
+               .join(same, ["host", "dealt"], "left"))
+    constants = F.filter("parts", lambda p: (p["mark"] >= 0) & (p["pages"] >= SAME_PAGES))
+    expressions = infer_expressions(streams).select(
+        "host", written(F.col("parts")).alias("wrapper"), F.transform(constants, lambda p: p["mark"]).alias("fixed"))
+    return wrappers.drop("same").join(expressions, "host", "left")
 
 
 def join_parts(rows: pd.DataFrame) -> pd.DataFrame:
-    """The wrapper of one host from the counts of its parts, with fixed texts in no order."""
+    """Where the article of one host lies, and which texts are constants, from the counts of its parts."""
     is_side = rows["path"].str.startswith("<")
     total = rows.loc[rows["path"] == "/", "pages"].iloc[0]
     often = rows[is_side & (rows["pages"] >= SIDE_SHARE * total)]
@@ -293,10 +293,6 @@ def join_parts(rows: pd.DataFrame) -> pd.DataFrame:
     rows = rows[~is_side]
     is_text, is_element = rows["mark"] >= 0, rows["path"].str.endswith("/")
     wholes = rows[~is_text].set_index("path")
-    marks = {(False, False): "", (True, False): "?", (False, True): "+", (True, True): "*"}
-    paths = rows[~is_text & ~is_element].sort_values("path")
-    names = [path + marks[pages < total, repeated > 0]
-             for path, pages, repeated in zip(paths["path"], paths["pages"], paths["repeated"])]
     # The article element that most pages have text in, if there is one.
     articles = rows[is_element & (rows["path"] != "/")]
     region = max(zip(articles["pages"], articles["path"]), default=(0, ""))[1]
@@ -317,36 +313,19 @@ def join_parts(rows: pd.DataFrame) -> pd.DataFrame:
         # Outside it, an element may hold nothing but text of the template.
         if share <= 0.5 or (share == 1 and whole != region):
             same += [mark for mark, _ in group]
-    return pd.DataFrame({"host": [rows["host"].iloc[0]], "wrapper": [" ".join(names)],
-                         "region": [region.rstrip("/")], "sides": [sides], "same": [same]})
-
-
-def join_sequences(rows: pd.DataFrame) -> pd.DataFrame:
-    """Align the sequences of fixed texts on one host's pages, the most frequent first. A text that
-    some pages lack, or have at another point, is optional there."""
-    rows = rows.assign(marks=rows["marks"].map(tuple)).sort_values(["pages", "marks"],
-                                                                   ascending=[False, True])
-    merged: list[tuple[int, int]] = []  # mark, pages that have it at this point
-    for marks, pages in zip(rows["marks"], rows["pages"]):
-        steps = SequenceMatcher(None, [m for m, _ in merged], marks, autojunk=False).get_opcodes()
-        merged = [part for step, i, j, k, n in steps for part in (
-            [(mark, count + pages) for mark, count in merged[i:j]] if step == "equal"
-            else merged[i:j] + [(mark, pages) for mark in marks[k:n]])]
-    fixed = [mark for mark, pages in merged if pages >= SAME_PAGES]
-    return pd.DataFrame({"host": [rows["host"].iloc[0]], "fixed": [fixed]})
+    return pd.DataFrame({"host": [rows["host"].iloc[0]], "region": [region.rstrip("/")],
+                         "sides": [sides], "same": [same]})
 
 
 def main_text(page: str, region: str, sides: set[str], fixed: list[int]) -> str:
-    """The blocks of a page in the region of its wrapper, or all if it has none there, without those
-    that the wrapper has at the same point."""
+    """What fills the slots of a page's wrapper in its region, or in the whole page if it has nothing
+    there. Text that the wrapper has as a constant at the same point is left out."""
     found = blocks(page, sides)
     found = [b for b in found if region and (b[0] + "/").startswith(region + "/")] or found
     if fixed:
         marks, known = [mark_of(*b) for b in found], set(fixed)
         places = [i for i, mark in enumerate(marks) if mark in known]
-        own = [marks[i] for i in places]
-        steps = SequenceMatcher(None, fixed, own, autojunk=False).get_matching_blocks()
-        template = {places[i] for _, start, size in steps for i in range(start, start + size)}
+        template = {places[k] for _, k in matches(fixed, [marks[i] for i in places])}
         found = [b for i, b in enumerate(found) if i not in template]
     return "\n".join(text for _, text in found)
 
