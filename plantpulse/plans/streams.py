@@ -16,7 +16,7 @@ from plantpulse.operators import codec, kpis, quality, recovery
 from plantpulse.schemas import CURATED_SCHEMA, READING_COLUMNS, READING_SCHEMA
 from plantpulse.sources.curated import compact, curated_table, read_curated, repair, replace_partitions
 from plantpulse.sources.tables import read_curated_table, read_messages, table_path
-from plantpulse.streaming import dq, jobs, replay
+from plantpulse.streaming import dq, jobs, metrics, replay
 from plantpulse.streaming.archive import archive_table
 from plantpulse.streaming.device_state import device_state, state_table
 from plantpulse.streaming.hourly import HourlyRuns
@@ -102,6 +102,28 @@ def stream_late_data(spark: SparkSession, folder: str) -> DataFrame:
     return replay.late_readings(read_messages(spark, folder, SOURCE), archive_config(spark, folder, "late"))
 
 
+def _arrivals(spark: SparkSession, folder: str, cfg: PipelineConfig) -> tuple[DataFrame, DataFrame]:
+    """Counts of what arrived in each trigger interval, and the micro-batches, both as stored tables."""
+    tables = f"{cfg.root}/arrivals", f"{cfg.root}/batches"
+    metrics.count_arrivals(read_messages(spark, folder, SOURCE), cfg).write.parquet(tables[0])
+    metrics.number_batches(spark.read.parquet(tables[0]), cfg).write.parquet(tables[1])
+    return spark.read.parquet(tables[0]), spark.read.parquet(tables[1])
+
+
+def stream_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Per micro-batch of the KPI query: throughput, watermark, late readings, windows held in state, and
+    how long results waited. Shows when the job fell behind or a wrong clock closed windows early."""
+    cfg = archive_config(spark, folder, "metrics")
+    return metrics.batch_metrics(*_arrivals(spark, folder, cfg), cfg.watermark_seconds)
+
+
+def watermark_tuning(spark: SparkSession, folder: str, delays: tuple[int, ...] = (0, 30, 120, 600, 3600)
+                     ) -> DataFrame:
+    """What each watermark delay would lose, and how long results would wait, to choose one for production."""
+    cfg = archive_config(spark, folder, "watermarks")
+    return metrics.compare_delays(*_arrivals(spark, folder, cfg), delays)
+
+
 def stream_restart(spark: SparkSession, folder: str, stop_after_batch: int = 100) -> DataFrame:
     """The curated table after a stop and a restart from the same checkpoints. The topic first holds
     the records up to ``stop_after_batch``; the others arrive while the job is down."""
