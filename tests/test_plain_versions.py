@@ -116,3 +116,14 @@ def test_approximate_reports_keep_their_bounds(spark, data):
     found = telemetry.approx_device_count_hourly(spark, path).collect()
     assert {(r.site, r.hour_start): r.n_events for r in found} == {key: r.e for key, r in exact.items()}
     assert all(abs(r.n_devices - exact[r.site, r.hour_start].n) <= 0.1 * exact[r.site, r.hour_start].n for r in found)
+
+
+@pytest.mark.parametrize("data", DATA)
+def test_alert_latencies_keep_their_bound(spark, data):
+    path = folder(data)
+    alerts = read_messages(spark, path, "alert_messages").select(
+        "timestamp", F.to_timestamp(F.get_json_object(F.col("value").cast("string"), "$.event_ts")).alias("event_ts"))
+    latency = (F.unix_micros("timestamp") - F.unix_micros("event_ts")) / 1e6
+    check_quantiles(alert_reports.alert_latency_quantiles(spark, path).collect(),
+                    alerts.where("event_ts is not null").select(F.to_date("event_ts"), latency),
+                    {"p50": 0.5, "p99": 0.99}, 0.01)
