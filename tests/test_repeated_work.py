@@ -1,11 +1,28 @@
 """Work that must not be done twice for each record, and writes that must not wait for each other."""
 
+import datetime as dt
 import threading
 
 import pytest
 
+from plantpulse.operators import codec
+from plantpulse.schemas import MESSAGE_SCHEMA
 from plantpulse.streaming.dq import write_together
 
+ARRIVAL = dt.datetime(2026, 3, 2, 7, tzinfo=dt.timezone.utc)
+
+
+def _messages(spark, offsets=(0, 1, 1)):
+    # Readings made up for these tests; the device sends its status as a number.
+    body = b'{"device_id":"MTR-00001","ts":"2026-03-02T06:59:59.5Z","temperature_c":70.5,"status":12.50}'
+    return spark.createDataFrame([(None, body, "t", 0, o, ARRIVAL, 0) for o in offsets], MESSAGE_SCHEMA)
+
+
+def test_payload_text_is_searched_for_numbers_once(spark):
+    readings = codec.readings(_messages(spark))
+    assert readings._jdf.queryExecution().optimizedPlan().toString().count("regexp_replace") == 1
+    assert {r.status for r in readings.collect()} == {"12.50"}
+
 
 def test_writes_go_on_together_and_failures_are_raised(spark):
     met = threading.Barrier(3)
