@@ -5,9 +5,11 @@ import threading
 
 import pytest
 
-from plantpulse.operators import codec
+from plantpulse.operators import codec, kpis, quality
 from plantpulse.schemas import MESSAGE_SCHEMA
+from plantpulse.sources.versions import VersionedTable
 from plantpulse.streaming.dq import write_together
+from plantpulse.streaming.upsert import merge_kpis
 
 ARRIVAL = dt.datetime(2026, 3, 2, 7, tzinfo=dt.timezone.utc)
 
@@ -18,12 +20,28 @@ def _messages(spark, offsets=(0, 1, 1)):
     return spark.createDataFrame([(None, body, "t", 0, o, ARRIVAL, 0) for o in offsets], MESSAGE_SCHEMA)
 
 
+def _written(monkeypatch, method):
+    """The rows that a table's method is called with."""
+    seen, original = [], getattr(VersionedTable, method)
+    monkeypatch.setattr(VersionedTable, method, lambda self, rows, *a, **b: (seen.append(rows), original(self, rows, *a, **b))[1])
+    return seen
+
+
 def test_payload_text_is_searched_for_numbers_once(spark):
     readings = codec.readings(_messages(spark))
     assert readings._jdf.queryExecution().optimizedPlan().toString().count("regexp_replace") == 1
     assert {r.status for r in readings.collect()} == {"12.50"}
 
 
+def test_windows_of_new_partitions_are_merged_without_a_join(spark, scratch, monkeypatch):
+    seen = _written(monkeypatch, "replace_partitions")
+    rows = kpis.device_kpis(quality.clean(codec.readings(_messages(spark))))
+    for _ in range(2):
+        merge_kpis(spark, rows, f"{scratch}/kpis")
+    joins = ["Join" in r._jdf.queryExecution().optimizedPlan().toString() for r in seen]
+    assert joins == [False, True]
+
+
 def test_writes_go_on_together_and_failures_are_raised(spark):
     met = threading.Barrier(3)
     write_together(spark, *[lambda: met.wait(timeout=20)] * 3)
