@@ -43,7 +43,7 @@ class ArchiveWriter:
         for row in seen:
             marks[row.source] = max(marks.get(row.source, -1), row.last)
         again = {f"date={r.date}/hour={r.hour}" for r in seen if r.first <= version.marks.get(r.source, -1)}
-        new = records.dropDuplicates(KEY)
+        new = records.repartition(*KEY).dropDuplicates(KEY)  # sorts records once, not on both sides of a shuffle
         stored = tuple(p for p in version.parts if partition_of(p) in again)
         if stored:
             new = new.join(self.table.read_parts(stored).select(*KEY), KEY, "left_anti")

@@ -8,6 +8,7 @@ import pytest
 from plantpulse.operators import codec, kpis, quality
 from plantpulse.schemas import MESSAGE_SCHEMA
 from plantpulse.sources.versions import VersionedTable
+from plantpulse.streaming.archive import ArchiveWriter, archive_table
 from plantpulse.streaming.dq import write_together
 from plantpulse.streaming.upsert import merge_kpis
 
@@ -42,6 +43,15 @@ def test_windows_of_new_partitions_are_merged_without_a_join(spark, scratch, mon
     assert joins == [False, True]
 
 
+def test_the_archive_sorts_records_once(spark, scratch, monkeypatch):
+    seen = _written(monkeypatch, "append")
+    table = archive_table(spark, f"{scratch}/archive")
+    ArchiveWriter(table)(_messages(spark))
+    assert table.read().count() == 2
+    assert seen[0]._jdf.queryExecution().sparkPlan().toString().count("SortAggregate") == 2
+    assert seen[0]._jdf.queryExecution().executedPlan().toString().count("Sort [") == 1
+
+
 def test_writes_go_on_together_and_failures_are_raised(spark):
     met = threading.Barrier(3)
     write_together(spark, *[lambda: met.wait(timeout=20)] * 3)
