@@ -5,6 +5,7 @@ import threading
 
 import pytest
 
+from plantpulse.functions.time import parse_instant
 from plantpulse.operators import codec, kpis, quality
 from plantpulse.schemas import MESSAGE_SCHEMA
 from plantpulse.sources.versions import VersionedTable
@@ -34,6 +35,16 @@ def test_payload_text_is_searched_for_numbers_once(spark):
     assert {r.status for r in readings.collect()} == {"12.50"}
 
 
+def test_utc_times_are_cast(spark):
+    texts = {"2026-03-02T06:59:59.5Z": 1772434799500000, "2024-02-29T00:00:00Z": 1709164800000000,
+             "2026-02-29T00:00:00Z": None, "2026-03-02T24:00:00Z": None, "2026-03-02T07:00:60Z": None,
+             "2026-03-02T06:59:59+01": 1772431199000000, "2026-03-02T06:59:59+0130": 1772429399000000}
+    rows = spark.createDataFrame([(t,) for t in texts], "t string")
+    read = rows.select("t", parse_instant(rows.t).alias("at"))
+    assert {r.t: r.micros for r in read.selectExpr("t", "unix_micros(at) micros").collect()} == texts
+    assert "as timestamp)" in read._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_windows_of_new_partitions_are_merged_without_a_join(spark, scratch, monkeypatch):
     seen = _written(monkeypatch, "replace_partitions")
     rows = kpis.device_kpis(quality.clean(codec.readings(_messages(spark))))
